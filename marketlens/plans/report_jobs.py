@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from marketlens.functions.period import Period
+from marketlens.plans import abc as abc_sql
 from marketlens.plans import delivery, leaderboards, quality
 from marketlens.plans.abc import (
     DEFAULT_TIER_A,
@@ -124,3 +125,23 @@ def all_analyses_report_job(tables, out_dir: str, start: str | dt.date = "2000-0
         part = written.groupBy().count().selectExpr(f"'{name}' AS output_name", "count AS rows_written")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ABC_REPORT_JOB_SQL = ABC_SUMMARY_JSON_EXPORT_SQL = abc_sql.ABC_TIER_SUMMARY_SQL
+
+ABC_REPORT_JOB_2017_SQL = f"""
+SELECT abc_tier, COUNT(product_id) AS total_products,
+       CAST(SUM(total_revenue) AS DECIMAL(38,2)) AS tier_revenue
+FROM ({abc_sql.ABC_CLASSIFICATION_2017_SQL}) detail
+GROUP BY abc_tier
+"""
+
+ALL_ANALYSES_REPORT_JOB_SQL = f"""
+SELECT 'abc_detail' AS output_name, COUNT(*) AS rows_written FROM ({abc_sql.ABC_CLASSIFICATION_SQL}) a
+UNION ALL SELECT 'abc_summary', COUNT(*) FROM ({abc_sql.ABC_TIER_SUMMARY_SQL}) b
+UNION ALL SELECT 'best_customers', COUNT(*) FROM ({leaderboards.BEST_CUSTOMERS_SQL}) c
+UNION ALL SELECT 'best_sellers', COUNT(*) FROM ({leaderboards.BEST_SELLERS_SQL}) d
+UNION ALL SELECT 'delivery_routes', COUNT(*) FROM ({delivery.DELIVERY_ROUTE_PERFORMANCE_SQL}) e
+"""

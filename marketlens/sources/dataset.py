@@ -22,7 +22,7 @@ class MissingTableError(FileNotFoundError):
     """A table the computation needs is not in the dataset."""
 
 
-def _list_names(spark: SparkSession, root: str) -> list[str]:
+def list_entries(spark: SparkSession, root: str) -> list[str]:
     """Entry names directly under ``root`` through Hadoop's file system API.
 
     Works for any file system Spark can read (HDFS, object stores, local).
@@ -53,7 +53,7 @@ class Dataset:
     @cached_property
     def table_names(self) -> tuple[str, ...]:
         names = []
-        for entry in _list_names(self.spark, self.root):
+        for entry in list_entries(self.spark, self.root):
             if entry.endswith(SUFFIX) and not entry.startswith((".", "_")):
                 names.append(entry[: -len(SUFFIX)])
         return tuple(sorted(names))

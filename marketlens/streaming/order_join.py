@@ -1,0 +1,154 @@
+"""An order-keyed stateful join of an order stream with an item stream.
+
+Spark cannot aggregate the output of a stream-stream join except in append
+mode with a watermark, and a watermark would drop late rows.  Instead both
+streams are unioned into one stream of *events* keyed by ``order_id`` and a
+small per-order state (``applyInPandasWithState``) pairs them:
+
+- the state holds how many kept copies of the order arrived, the order's
+  attributes, and the items that arrived so far, summed per item key;
+- each micro-batch emits, per item key, the *change* in joined pairs it causes:
+  new items times all copies so far, plus new copies times the older items.
+
+Summing the changes gives exactly what the batch join would give, whichever of
+an order and its items arrives first and however late, and a repeated row counts
+once per copy.  The state of an order is bounded by the order's size.  The state
+lives in Spark's checkpointed state store, so a restart resumes without losing
+or double-counting rows.  Money travels as whole cents (``long``), which keeps
+the sums exact.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+ORDER, ITEM = "o", "i"
+STATE_SCHEMA = "copies long, attrs string, items string"
+
+
+def order_events(orders: DataFrame, attrs: Sequence[tuple[str, T.DataType]],
+                 keys: Sequence[tuple[str, T.DataType]]) -> DataFrame:
+    """Kept order copies as events carrying the order attributes."""
+    cols = [F.col("order_id"), F.lit(ORDER).alias("_kind")]
+    cols += [F.col(n).cast(t).alias(n) for n, t in attrs]
+    cols += [F.lit(None).cast(t).alias(n) for n, t in keys]
+    cols += [F.lit(None).cast("long").alias("_cents")]
+    return orders.select(*cols)
+
+
+def item_events(items: DataFrame, attrs: Sequence[tuple[str, T.DataType]],
+                keys: Sequence[tuple[str, T.DataType]], price: str | None = "price") -> DataFrame:
+    """Item rows as events carrying the item key and price in cents."""
+    cols = [F.col("order_id"), F.lit(ITEM).alias("_kind")]
+    cols += [F.lit(None).cast(t).alias(n) for n, t in attrs]
+    cols += [F.col(n).cast(t).alias(n) for n, t in keys]
+    cents = (F.round(F.col(price) * 100).cast("long")) if price else F.lit(None).cast("long")
+    cols += [cents.alias("_cents")]
+    return items.select(*cols)
+
+
+def paired_changes(orders: DataFrame, items: DataFrame, attrs: Sequence[tuple[str, T.DataType]],
+                   keys: Sequence[tuple[str, T.DataType]]) -> DataFrame:
+    """Per order and item key, the change in joined pairs each micro-batch causes.
+
+    Output columns: the order attributes, the item keys, ``pairs`` (joined
+    rows), ``priced_pairs`` (joined rows with a price), ``cents`` (price sum
+    over joined rows) and ``first_pair`` (1 on the batch where the order gets
+    its first joined row, else 0).
+    """
+    attr_names = [n for n, _ in attrs]
+    key_names = [n for n, _ in keys]
+    events = order_events(orders, attrs, keys).unionByName(item_events(items, attrs, keys))
+    out_fields = [T.StructField("order_id", T.StringType())]
+    out_fields += [T.StructField(n, t) for n, t in attrs]
+    out_fields += [T.StructField(n, t) for n, t in keys]
+    out_fields += [
+        T.StructField("pairs", T.LongType()),
+        T.StructField("priced_pairs", T.LongType()),
+        T.StructField("cents", T.LongType()),
+        T.StructField("first_pair", T.LongType()),
+    ]
+    out_schema = T.StructType(out_fields)
+
+    def plain(value):
+        """A JSON-safe Python value: NaN/NaT become None, numpy scalars plain."""
+        if value is None:
+            return None
+        try:
+            if pd.isna(value):
+                return None
+        except (TypeError, ValueError):
+            pass
+        return value.item() if hasattr(value, "item") else value
+
+    def typed(value, dtype: T.DataType):
+        """Coerce a value read from pandas back to the declared Spark type."""
+        if value is None:
+            return None
+        if isinstance(dtype, (T.IntegerType, T.LongType)):
+            return int(value)
+        if isinstance(dtype, T.BooleanType):
+            return bool(value)
+        return value
+
+    # Nested, so the function and its helpers travel to Python workers by value.
+    def pair(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        (order_id,) = key
+        if state.exists:
+            copies, attrs_json, items_json = state.get
+            old_attrs = json.loads(attrs_json)
+            old_items = {tuple(e[0]): e[1:] for e in json.loads(items_json)}
+        else:
+            copies, old_attrs, old_items = 0, None, {}
+        new_copies = 0
+        new_attrs = old_attrs
+        new_items: dict[tuple, list[int]] = {}
+        for pdf in batches:
+            is_order = pdf["_kind"] == ORDER
+            orders_part = pdf[is_order]
+            new_copies += len(orders_part)
+            if new_attrs is None and len(orders_part):
+                first = orders_part.iloc[0]
+                new_attrs = [typed(plain(first[n]), t) for n, t in attrs]
+            items_part = pdf[~is_order]
+            for row in items_part[key_names + ["_cents"]].itertuples(index=False):
+                k = tuple(plain(v) for v in row[:-1])
+                cents = row[-1]
+                acc = new_items.setdefault(k, [0, 0, 0])
+                acc[0] += 1
+                if cents is not None and not pd.isna(cents):
+                    acc[1] += 1
+                    acc[2] += int(cents)
+        total_copies = copies + new_copies
+        out = []
+        had_pairs = copies > 0 and bool(old_items)
+        first = 0 if had_pairs else 1
+        for k in set(old_items) | set(new_items):
+            o = old_items.get(k, [0, 0, 0])
+            n = new_items.get(k, [0, 0, 0])
+            change = [total_copies * n[i] + new_copies * o[i] for i in range(3)]
+            if change[0]:
+                out.append([order_id, *(new_attrs or [None] * len(attr_names)), *k, *change, first])
+                first = 0
+        merged = dict(old_items)
+        for k, n in new_items.items():
+            o = merged.get(k, [0, 0, 0])
+            merged[k] = [o[i] + n[i] for i in range(3)]
+        state.update((
+            total_copies,
+            json.dumps(new_attrs),
+            json.dumps([[list(k), *v] for k, v in merged.items()]),
+        ))
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in out_fields])
+
+    return events.groupBy("order_id").applyInPandasWithState(
+        pair, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
