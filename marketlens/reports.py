@@ -229,3 +229,17 @@ def all_analyses_report_job(spark: SparkSession, path: str) -> DataFrame:
 
 def abc_summary_json_export(spark: SparkSession, path: str) -> DataFrame:
     return report_jobs.abc_summary_json_export(_ds(spark, path), new_work_dir(spark, "abc-json"))
+
+
+# -- Models
+
+def late_delivery_model(spark: SparkSession, path: str) -> DataFrame:
+    from marketlens.plans import models
+
+    return models.late_delivery_scores(_ds(spark, path)).select("order_id", "late_probability")
+
+
+def customer_rfm_segments(spark: SparkSession, path: str) -> DataFrame:
+    from marketlens.plans import models
+
+    return models.customer_rfm_segments(_ds(spark, path))
