@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import null_safe_join
+from marketlens.session import reliable_checkpoint
 
 DEFAULT_BUCKETS_PER_DECADE = 64
 # Values below 10**-_MIN_DECADE in magnitude share the bucket next to zero.
@@ -97,13 +98,18 @@ def descending_prefix(values: DataFrame, measure: str, weight: str,
 
 def cumulative_total(df: DataFrame, measure: str, partition_by: Sequence[str] = (),
                      out: str = "cumulative", total: str = "grand_total",
-                     buckets_per_decade: int = DEFAULT_BUCKETS_PER_DECADE) -> DataFrame:
+                     buckets_per_decade: int = DEFAULT_BUCKETS_PER_DECADE,
+                     materialize: bool = False) -> DataFrame:
     """Add ``SUM(measure) OVER (PARTITION BY partition_by ORDER BY measure DESC)``.
 
     ``out`` is the running total with ties sharing it (RANGE frame) and NULL
-    measures last; ``total`` is the partition's sum of ``measure``.
+    measures last; ``total`` is the partition's sum of ``measure``.  The rows
+    are read twice (for the value totals and for the join back), so
+    ``materialize`` checkpoints them first when they come from costly joins.
     """
     keys = list(partition_by)
+    if materialize:
+        df = reliable_checkpoint(df)
     values = df.groupBy(*keys, measure).agg(F.sum(measure).alias("_peer_weight"))
     prefixed = descending_prefix(
         values, measure, "_peer_weight", keys, out, total, buckets_per_decade
@@ -113,12 +119,16 @@ def cumulative_total(df: DataFrame, measure: str, partition_by: Sequence[str] =
 
 def dense_rank_desc(df: DataFrame, measure: str, partition_by: Sequence[str] = (),
                     out: str = "rank",
-                    buckets_per_decade: int = DEFAULT_BUCKETS_PER_DECADE) -> DataFrame:
+                    buckets_per_decade: int = DEFAULT_BUCKETS_PER_DECADE,
+                    materialize: bool = False) -> DataFrame:
     """Add ``DENSE_RANK() OVER (PARTITION BY partition_by ORDER BY measure DESC)``.
 
     Equal values share a rank and ranks have no gaps; NULL ranks last.
+    ``materialize`` checkpoints the rows first, as for ``cumulative_total``.
     """
     keys = list(partition_by)
+    if materialize:
+        df = reliable_checkpoint(df)
     values = df.select(*keys, measure).distinct().withColumn("_one", F.lit(1).cast("long"))
     ranked = descending_prefix(
         values, measure, "_one", keys, out, "_distinct_values", buckets_per_decade

@@ -37,10 +37,12 @@ def pareto_tiers(df: DataFrame, measure: str, partition_by: Sequence[str] = (),
     """Add ``pct_of_total`` and ``abc_tier`` to rows that each carry ``measure``.
 
     The running total is computed by ``cumulative_total``, which never funnels
-    all rows through one task.
+    all rows through one task.  The rows usually come out of joins and are read
+    by two branches, so they are checkpointed once first.
     """
     check_cutoffs(tier_a, tier_b)
-    running = cumulative_total(df, measure, partition_by, out="_cum", total="_grand")
+    running = cumulative_total(df, measure, partition_by, out="_cum", total="_grand",
+                               materialize=True)
     share = F.try_divide(F.col("_cum").cast("double"), F.col("_grand").cast("double"))
     share = F.when(F.col("_grand") != 0, share)
     return running.select(

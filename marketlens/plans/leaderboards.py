@@ -65,7 +65,7 @@ def best_customers(tables, period: Period | None = None, limit: int = DEFAULT_LI
 def customer_rank_by_orders(tables, period: Period | None = None) -> DataFrame:
     """Every person ranked by distinct orders placed (dense, most first)."""
     spend = people_spend(tables, period)
-    ranked = dense_rank_desc(spend, "total_orders", out="order_rank")
+    ranked = dense_rank_desc(spend, "total_orders", out="order_rank", materialize=True)
     return ranked.select("customer_unique_id", "total_orders", "total_spent", "order_rank")
 
 
@@ -77,7 +77,8 @@ def best_customers_by_state(tables, period: Period | None = None, ranks: int = 1
     the bucketed dense rank, so one dominant state is not one task.
     """
     spend = people_spend(tables, period, "customer_state")
-    ranked = dense_rank_desc(spend, "total_spent", ("customer_state",), out="state_rank")
+    ranked = dense_rank_desc(spend, "total_spent", ("customer_state",), out="state_rank",
+                             materialize=True)
     return ranked.where(F.col("state_rank") <= ranks).select(
         "customer_state", "customer_unique_id", "total_spent", "total_orders", "state_rank"
     )
@@ -90,7 +91,8 @@ def best_sellers(tables, period: Period | None = None, limit: int = DEFAULT_LIMI
     the cut, so it can have gaps and exceed ``limit`` in the output.
     """
     value = seller_value(tables, period)
-    by_volume = dense_rank_desc(value, "total_orders_filled", out="rank_by_volume")
+    by_volume = dense_rank_desc(value, "total_orders_filled", out="rank_by_volume",
+                                materialize=True)
     top = top_k_dense_rank(by_volume, "total_product_value", "seller_id", limit, "rank_by_value")
     return top.select(
         "seller_id", "total_product_value", "total_orders_filled", "rank_by_value", "rank_by_volume"
@@ -100,7 +102,8 @@ def best_sellers(tables, period: Period | None = None, limit: int = DEFAULT_LIMI
 def seller_rank_by_volume(tables, period: Period | None = None) -> DataFrame:
     """Every seller with a delivered item, ranked by distinct orders filled."""
     value = seller_value(tables, period)
-    ranked = dense_rank_desc(value, "total_orders_filled", out="rank_by_volume")
+    ranked = dense_rank_desc(value, "total_orders_filled", out="rank_by_volume",
+                             materialize=True)
     return ranked.select("seller_id", "total_orders_filled", "rank_by_volume")
 
 

@@ -88,3 +88,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/marketlens/{purpose}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Use it where several branches of a plan read one expensive intermediate:
+    the intermediate is computed once, its lineage is cut, and a lost executor
+    does not force the upstream joins to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,0 +1,100 @@
+"""Each query against its reference SQL, run by DuckDB over the same files.
+
+The SQL uses plain, unpartitioned windows and the textbook joins, so it also
+checks the distributed forms (bucketed running totals, top-k before rank,
+partial sums before joins).  The odd dataset adds NULL keys and amounts,
+repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same_rows
+from conftest import duck_over
+from marketlens import reports
+from marketlens.plans import abc, delivery, facts, leaderboards, quality, report_jobs, revenue
+from marketlens.sources import io
+
+CASES = {
+    "abc_classification": (reports.abc_classification, abc.ABC_CLASSIFICATION_SQL),
+    "abc_classification_2017": (reports.abc_classification_2017, abc.ABC_CLASSIFICATION_2017_SQL),
+    "abc_classification_custom_cutoffs": (
+        reports.abc_classification_custom_cutoffs, abc.ABC_CLASSIFICATION_CUSTOM_CUTOFFS_SQL),
+    "abc_classification_by_month": (
+        reports.abc_classification_by_month, abc.ABC_CLASSIFICATION_BY_MONTH_SQL),
+    "abc_by_category": (reports.abc_by_category, abc.ABC_BY_CATEGORY_SQL),
+    "abc_tier_summary": (reports.abc_tier_summary, abc.ABC_TIER_SUMMARY_SQL),
+    "abc_tier_migration": (reports.abc_tier_migration, abc.ABC_TIER_MIGRATION_SQL),
+    "seller_abc_classification": (
+        reports.seller_abc_classification, abc.SELLER_ABC_CLASSIFICATION_SQL),
+    "customer_abc_classification": (
+        reports.customer_abc_classification, abc.CUSTOMER_ABC_CLASSIFICATION_SQL),
+    "product_revenue": (reports.product_revenue, abc.PRODUCT_REVENUE_SQL),
+    "best_customers_by_state": (
+        reports.best_customers_by_state, leaderboards.BEST_CUSTOMERS_BY_STATE_SQL),
+    "customer_rank_by_orders": (
+        reports.customer_rank_by_orders, leaderboards.CUSTOMER_RANK_BY_ORDERS_SQL),
+    "seller_rank_by_volume": (reports.seller_rank_by_volume, leaderboards.SELLER_RANK_BY_VOLUME_SQL),
+    "delivery_route_performance": (
+        reports.delivery_route_performance, delivery.DELIVERY_ROUTE_PERFORMANCE_SQL),
+    "delivery_route_performance_2017": (
+        reports.delivery_route_performance_2017, delivery.DELIVERY_ROUTE_PERFORMANCE_2017_SQL),
+    "route_performance_by_month": (
+        reports.route_performance_by_month, delivery.ROUTE_PERFORMANCE_BY_MONTH_SQL),
+    "route_performance_rollup": (
+        reports.route_performance_rollup, delivery.ROUTE_PERFORMANCE_ROLLUP_SQL),
+    "seller_delivery_performance": (
+        reports.seller_delivery_performance, delivery.SELLER_DELIVERY_PERFORMANCE_SQL),
+    "order_delivery_delay": (reports.order_delivery_delay, delivery.ORDER_DELIVERY_DELAY_SQL),
+    "revenue_by_status": (reports.revenue_by_status, revenue.REVENUE_BY_STATUS_SQL),
+    "daily_revenue": (reports.daily_revenue, revenue.DAILY_REVENUE_SQL),
+    "filter_purchase_period": (reports.filter_purchase_period, revenue.FILTER_PURCHASE_PERIOD_SQL),
+    "payment_item_reconciliation": (
+        reports.payment_item_reconciliation, revenue.PAYMENT_ITEM_RECONCILIATION_SQL),
+    "join_items_orders": (reports.join_items_orders, facts.JOIN_ITEMS_ORDERS_SQL),
+    "join_customer_payments": (reports.join_customer_payments, facts.JOIN_CUSTOMER_PAYMENTS_SQL),
+    "join_seller_items": (reports.join_seller_items, facts.JOIN_SELLER_ITEMS_SQL),
+    "join_route_items": (reports.join_route_items, facts.JOIN_ROUTE_ITEMS_SQL),
+    "scan_orders": (reports.scan_orders, io.SCAN_ORDERS_SQL),
+    "scan_order_items": (reports.scan_order_items, io.SCAN_ORDER_ITEMS_SQL),
+    "check_keys_populated": (reports.check_keys_populated, quality.CHECK_KEYS_POPULATED_SQL),
+    "check_min_rows": (reports.check_min_rows, quality.CHECK_MIN_ROWS_SQL),
+    "check_timestamp_range": (reports.check_timestamp_range, quality.CHECK_TIMESTAMP_RANGE_SQL),
+    "abc_report_job": (reports.abc_report_job, report_jobs.ABC_REPORT_JOB_SQL),
+    "abc_report_job_2017": (reports.abc_report_job_2017, report_jobs.ABC_REPORT_JOB_2017_SQL),
+    "abc_summary_json_export": (
+        reports.abc_summary_json_export, report_jobs.ABC_SUMMARY_JSON_EXPORT_SQL),
+    "all_analyses_report_job": (
+        reports.all_analyses_report_job, report_jobs.ALL_ANALYSES_REPORT_JOB_SQL),
+}
+
+# Leaderboards cut ties at the limit by key; the SQL breaks them the same way.
+TOP_K = {
+    "best_customers": (reports.best_customers, leaderboards.BEST_CUSTOMERS_SQL),
+    "best_customers_2017": (reports.best_customers_2017, leaderboards.BEST_CUSTOMERS_2017_SQL),
+    "best_sellers": (reports.best_sellers, leaderboards.BEST_SELLERS_SQL),
+    "best_sellers_2017": (reports.best_sellers_2017, leaderboards.BEST_SELLERS_2017_SQL),
+}
+
+DATE_COLUMNS = ("purchase_date",)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_dir):
+    folder = f"{data_dir}/{request.param}"
+    return folder, duck_over(folder)
+
+
+@pytest.mark.parametrize("name", sorted({**CASES, **TOP_K}))
+def test_query_matches_reference_sql(spark, dataset, name):
+    folder, con = dataset
+    run, sql = {**CASES, **TOP_K}[name]
+    got = run(spark, folder).toPandas()
+    expected = con.execute(sql).df()
+    assert_same_rows(got, expected, DATE_COLUMNS)
+
+
+def test_required_tables_all_present(spark, sf001):
+    got = {r["table_name"]: r["passed"] for r in reports.check_required_tables(spark, sf001).collect()}
+    assert len(got) == 9 and all(got.values())
