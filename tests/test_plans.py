@@ -3,6 +3,8 @@ row-sized input funnelled through one task."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -14,7 +16,10 @@ from marketlens.sources.dataset import Dataset
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", [
@@ -43,13 +48,14 @@ def test_single_task_windows_only_over_bucket_totals(spark, sf001):
     """The only unpartitioned window of the classification runs over the
     per-bucket totals (a few thousand rows at most), never over products."""
     plan = plan_text(reports.abc_classification(spark, sf001))
-    assert plan.count("Exchange SinglePartition") == 1
-    single = plan.split("Exchange SinglePartition", 1)[1]
-    assert "_bucket" in single.split("Exchange", 1)[0] or "HashAggregate(keys=[_bucket" in single
+    sections = plan.split("\n\n")
+    single = [sec for sec in sections if "Arguments: SinglePartition" in sec]
+    assert len(single) == 1
+    assert "_bucket" in single[0].split("Input", 1)[1]
 
 
 def test_leaderboard_ranks_only_the_kept_rows(spark, sf001):
     plan = plan_text(reports.best_customers(spark, sf001))
-    assert "TakeOrderedAndProject" in plan
-    window_input = plan.split("Window [", 1)[1]
-    assert "TakeOrderedAndProject" in window_input
+    tree = plan.split("\n\n", 1)[0]
+    # The rank window sits above the top-k cut, so it sees at most k rows.
+    assert tree.index("Window") < tree.index("TakeOrderedAndProject")
