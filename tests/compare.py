@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
+import duckdb
 import pandas as pd
 
 
@@ -54,3 +56,14 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, date_columns=())
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     for rg, re_ in zip(g, e):
         assert all(same(x, y) for x, y in zip(rg, re_)), f"{rg} != {re_}"
+
+
+def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each Parquet table of ``folder`` as a view."""
+    con = duckdb.connect()
+    for entry in sorted(os.listdir(folder)):
+        if entry.endswith(".parquet"):
+            con.execute(
+                f"CREATE VIEW {entry[:-8]} AS SELECT * FROM read_parquet('{folder}/{entry}')"
+            )
+    return con

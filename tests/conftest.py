@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -36,17 +35,6 @@ def spark() -> SparkSession:
     session.stop()
 
 
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each Parquet table of ``folder`` as a view."""
-    con = duckdb.connect()
-    for entry in sorted(os.listdir(folder)):
-        if entry.endswith(".parquet"):
-            con.execute(
-                f"CREATE VIEW {entry[:-8]} AS SELECT * FROM read_parquet('{folder}/{entry}')"
-            )
-    return con
-
-
 @pytest.fixture(scope="session")
 def sf001(data_dir) -> str:
     return f"{data_dir}/sf0.01"

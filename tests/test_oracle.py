@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import duck_over
+from compare import assert_same_rows, duck_over
 from marketlens import reports
 from marketlens.plans import abc, delivery, facts, leaderboards, quality, report_jobs, revenue
 from marketlens.sources import io
