@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.orders import (
@@ -75,8 +75,10 @@ def route_sums(tables, period: Period | None = None, by_month: bool = False) ->
         .join(tables.items().select("order_id", "seller_id"), on="order_id")
     )
     per_seller = _partial_sums(item_rows, [*month, "seller_id", "destination"])
-    origins = tables.sellers().groupBy("seller_id", F.col("seller_state").alias("origin")).agg(
-        F.count(F.lit(1)).alias("_copies")
+    # One row per seller (the key is unique), grouped on the join key so the
+    # join with the partial sums shuffles only those.
+    origins = tables.sellers().groupBy("seller_id").agg(
+        F.min("seller_state").alias("origin"), F.count(F.lit(1)).alias("_copies")
     )
     return _merge_sums(per_seller.join(origins, on="seller_id"), [*month, "origin", "destination"],
                        "_copies")
@@ -149,34 +151,58 @@ def order_delivery_delay(tables, period: Period | None = None) -> DataFrame:
 
 
 def delivery_delay_quantiles(tables, period: Period | None = None,
-                             min_rows: int = DEFAULT_MIN_ROWS, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of days late per route.
-
-    ``percentile_approx`` keeps a mergeable quantile summary per task, so a
-    route holding a third of all rows is still summarised in parallel; its rank
-    error is at most ``1 / accuracy`` of the route's rows.
+                             min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+    """Median and 90th percentile of days late per route, from exact histograms.
+
+    Days late are whole numbers in a narrow range, so each route's distribution
+    is a histogram of at most a few hundred (days, rows) pairs.  Item rows are
+    counted per (seller, destination, days) before sellers are joined, the
+    histograms are merged per route, and a running count inside each route
+    finds the values at ranks ceil(0.5 n) and ceil(0.9 n).  The quantiles are
+    exact, and no route, however large, is ever more than its histogram.
     """
     orders = _order_measures(facts.completed_deliveries(tables, period)).where(
         F.col("_days").isNotNull()
     )
-    rows = (
-        orders.join(tables.customers().select("customer_id", F.col("customer_state").alias("destination")),
-                    on="customer_id")
+    destinations = tables.customers().select("customer_id", F.col("customer_state").alias("destination"))
+    per_seller = (
+        orders.join(destinations, on="customer_id")
         .join(tables.items().select("order_id", "seller_id"), on="order_id")
-        .join(tables.sellers().select("seller_id", F.col("seller_state").alias("origin")), on="seller_id")
+        .groupBy("seller_id", "destination", "_days")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    origins = tables.sellers().groupBy("seller_id").agg(
+        F.min("seller_state").alias("origin"), F.count(F.lit(1)).alias("_copies")
+    )
+    route = ["origin", "destination"]
+    histogram = (
+        per_seller.join(origins, on="seller_id")
+        .groupBy(*route, "_days")
+        .agg(F.sum(F.col("_n") * F.col("_copies")).alias("_n"))
+    )
+    running = Window.partitionBy(*route).orderBy("_days").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = histogram.select(
+        *route, "_days",
+        F.sum("_n").over(running).alias("_upto"),
+        F.sum("_n").over(Window.partitionBy(*route)).alias("_rows"),
     )
-    quantiles = F.percentile_approx("_days", [0.5, 0.9], accuracy)
+
+    def value_at(tenths: int):
+        # The value at rank ceil(tenths / 10 * rows), the rank in exact integers.
+        a = F.col("_rows") * tenths + 9
+        rank = (a - a % 10) / 10
+        return F.min(F.when(F.col("_upto") >= rank, F.col("_days")))
+
     return (
-        rows.groupBy("origin", "destination")
-        .agg(F.count(F.lit(1)).alias("rows"), quantiles.alias("_q"))
-        .where(F.col("rows") >= min_rows)
-        .select(
-            "origin",
-            "destination",
-            "rows",
-            F.col("_q")[0].cast("int").alias("median_days_late"),
-            F.col("_q")[1].cast("int").alias("p90_days_late"),
+        ranked.groupBy(*route)
+        .agg(
+            F.max("_rows").cast("long").alias("rows"),
+            value_at(5).cast("int").alias("median_days_late"),
+            value_at(9).cast("int").alias("p90_days_late"),
         )
+        .where(F.col("rows") >= min_rows)
     )
 
 
@@ -247,3 +273,22 @@ SELECT o.order_id,
 FROM shop_orders o
 WHERE {delivered_sql()} AND o.order_delivered_customer_date IS NOT NULL AND {period_sql()}
 """
+
+DELIVERY_DELAY_QUANTILES_SQL = f"""
+WITH d AS (
+    SELECT origin, destination, date_diff('day', CAST(estimated AS DATE), CAST(delivered AS DATE)) AS days
+    FROM {_route_rows_sql()}
+    WHERE estimated IS NOT NULL
+), ranked AS (
+    SELECT origin, destination, days,
+           ROW_NUMBER() OVER (PARTITION BY origin, destination ORDER BY days) AS rn,
+           COUNT(*) OVER (PARTITION BY origin, destination) AS n
+    FROM d
+)
+SELECT origin, destination, MAX(n) AS rows,
+       CAST(MAX(CASE WHEN rn = (5 * n + 9) // 10 THEN days END) AS INTEGER) AS median_days_late,
+       CAST(MAX(CASE WHEN rn = (9 * n + 9) // 10 THEN days END) AS INTEGER) AS p90_days_late
+FROM ranked
+GROUP BY origin, destination
+HAVING MAX(n) > 20
+"""

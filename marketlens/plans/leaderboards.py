@@ -22,21 +22,30 @@ DEFAULT_LIMIT = 100
 
 
 def _paid_orders(tables, period: Period | None) -> DataFrame:
-    """One row per revenue-counting order copy in the period, with its payments.
+    """One row per revenue-counting order in the period that has a payment.
 
-    Payments are summed per order before the join (map-side partial sums), and
-    the sum per order copy is taken right after it, where rows are already
-    clustered by order.
+    Rows of an order are copies of one row, so the order is collapsed to one
+    row that remembers how many copies were stored (``_order_copies``).  Both
+    this and the payment sums are grouped on ``order_id``, so their join needs
+    no further shuffle.
     """
     payments = tables.payments().groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
-    orders = facts.revenue_orders(tables, period).select("order_id", "customer_id")
+    orders = facts.revenue_orders(tables, period).groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.count(F.lit(1)).alias("_order_copies")
+    )
     return orders.join(payments, on="order_id")
 
 
 def _entries(tables, *extra: str) -> DataFrame:
-    """Customer entries collapsed to one row each, with how often they are stored."""
-    return tables.customers().groupBy("customer_id", "customer_unique_id", *extra).agg(
-        F.count(F.lit(1)).alias("_copies")
+    """Customer entries, one row per ``customer_id`` with how often it is stored.
+
+    Rows with one ``customer_id`` are copies, so grouping on the key alone keeps
+    every attribute and leaves the result partitioned for the join on it.
+    """
+    return tables.customers().groupBy("customer_id").agg(
+        F.min("customer_unique_id").alias("customer_unique_id"),
+        *[F.min(c).alias(c) for c in extra],
+        F.count(F.lit(1)).alias("_copies"),
     )
 
 
@@ -44,14 +53,16 @@ def people_spend(tables, period: Period | None = None, *by: str) -> DataFrame:
     """Per person (and optional entry columns such as ``customer_state``):
     exact total paid and distinct orders, over revenue-counting orders.
 
-    Each joined row is one order copy of one entry, so the distinct orders of a
-    person are its rows; a hot person is reduced by partial sums before the
-    final shuffle.
+    After the joins there is one row per order, weighted by its stored copies
+    and its entry's copies, so the distinct orders of a person are its rows and
+    the final aggregation is a plain sum with map-side partial sums: a person
+    with very many orders never lands whole in one task before reduction.
     """
     rows = _paid_orders(tables, period).join(_entries(tables, *by), on="customer_id")
+    weight = F.col("_order_copies") * F.col("_copies")
     return rows.groupBy(*by, "customer_unique_id").agg(
-        F.sum(F.col("paid") * F.col("_copies")).cast(REVENUE_TYPE).alias("total_spent"),
-        F.count_distinct("order_id").alias("total_orders"),
+        F.sum(F.col("paid") * weight).cast(REVENUE_TYPE).alias("total_spent"),
+        F.count(F.lit(1)).alias("total_orders"),
     )
 
 
@@ -111,19 +122,25 @@ def seller_reach_approx(tables, period: Period | None = None,
                         relative_error: float = 0.02) -> DataFrame:
     """Per seller: joined item rows and an estimate of distinct people reached.
 
-    The estimate is a HyperLogLog++ sketch merged across tasks, so reach is
-    counted without shuffling every (seller, person) pair.
+    The estimate is a HyperLogLog++ sketch, merged across tasks, so reach is
+    counted without shuffling every (seller, person) pair.  Rows are reduced
+    per seller before ``sellers`` is joined, so a seller that ships a third of
+    all items is one row at that join.
     """
     orders = facts.delivered_orders(tables, period).select("order_id", "customer_id")
-    rows = (
+    per_seller = (
         tables.items().select("order_id", "seller_id")
         .join(orders, on="order_id")
         .join(tables.customers().select("customer_id", "customer_unique_id"), on="customer_id")
-        .join(tables.sellers().select("seller_id"), on="seller_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("item_rows"),
+            F.approx_count_distinct("customer_unique_id", relative_error).alias("approx_persons"),
+        )
     )
-    return rows.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("item_rows"),
-        F.approx_count_distinct("customer_unique_id", relative_error).alias("approx_persons"),
+    known = tables.sellers().groupBy("seller_id").agg(F.count(F.lit(1)).alias("_copies"))
+    return per_seller.join(known, on="seller_id").select(
+        "seller_id", (F.col("item_rows") * F.col("_copies")).alias("item_rows"), "approx_persons"
     )
 
 

@@ -46,6 +46,8 @@ CASES = {
     "seller_delivery_performance": (
         reports.seller_delivery_performance, delivery.SELLER_DELIVERY_PERFORMANCE_SQL),
     "order_delivery_delay": (reports.order_delivery_delay, delivery.ORDER_DELIVERY_DELAY_SQL),
+    "delivery_delay_quantiles": (
+        reports.delivery_delay_quantiles, delivery.DELIVERY_DELAY_QUANTILES_SQL),
     "revenue_by_status": (reports.revenue_by_status, revenue.REVENUE_BY_STATUS_SQL),
     "daily_revenue": (reports.daily_revenue, revenue.DAILY_REVENUE_SQL),
     "filter_purchase_period": (reports.filter_purchase_period, revenue.FILTER_PURCHASE_PERIOD_SQL),
