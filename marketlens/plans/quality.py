@@ -55,24 +55,74 @@ def check_required_tables(tables) -> DataFrame:
     return _spark(tables).createDataFrame(rows, "table_name string, passed boolean")
 
 
+def _table_rows(tables, table: str, as_of: dt.datetime | None, min_rows: int) -> DataFrame:
+    """All report rows of one table's data checks, from a single aggregate.
+
+    The table is scanned once; its one-row result is turned into one report
+    row per check.  A missing table yields failed rows without a scan.
+    """
+    keys = [c for t, c in KEY_COLUMNS if t == table]
+    stamped = table == TIMESTAMP_TABLE
+    sized = table in SIZED_TABLES
+    present = tables.has(table)
+    if present:
+        aggs = [F.count(c).alias(f"_nn_{c}") for c in keys]
+        aggs.append(F.count(F.lit(1)).alias("_rows"))
+        if stamped:
+            aggs += [F.min(TIMESTAMP_COLUMN).alias("_min"), F.max(TIMESTAMP_COLUMN).alias("_max")]
+        stats = tables.stored(table).agg(*aggs)
+    else:
+        cols = [F.lit(None).cast("long").alias(f"_nn_{c}") for c in keys]
+        cols.append(F.lit(None).cast("long").alias("_rows"))
+        if stamped:
+            cols += [F.lit(None).cast("timestamp_ntz").alias("_min"),
+                     F.lit(None).cast("timestamp_ntz").alias("_max")]
+        stats = _spark(tables).range(1).select(*cols)
+
+    missing = F.lit("table missing")
+    checks = []
+    for c in keys:
+        n = F.col(f"_nn_{c}")
+        checks.append(F.struct(
+            F.lit("key_populated").alias("check_name"), F.lit(c).alias("column_name"),
+            n.alias("count"),
+            F.coalesce(F.concat(n.cast("string"), F.lit(" non-null values")), missing).alias("observed"),
+            F.coalesce(n > 0, F.lit(False)).alias("passed"),
+        ))
+    if stamped:
+        checks.append(F.struct(
+            F.lit("timestamp_range").alias("check_name"), F.lit(TIMESTAMP_COLUMN).alias("column_name"),
+            F.lit(None).cast("long").alias("count"),
+            F.when(F.col("_max").isNull(),
+                   F.lit("no purchase times" if present else "table missing"))
+            .otherwise(F.concat(F.lit("from "), F.col("_min").cast("string"),
+                                F.lit(" to "), F.col("_max").cast("string"))).alias("observed"),
+            F.coalesce(F.col("_max") <= _now(as_of), F.lit(False)).alias("passed"),
+        ))
+    if sized:
+        n = F.col("_rows")
+        checks.append(F.struct(
+            F.lit("min_rows").alias("check_name"), F.lit(None).cast("string").alias("column_name"),
+            n.alias("count"),
+            F.coalesce(F.concat(n.cast("string"), F.lit(" rows")), missing).alias("observed"),
+            F.coalesce(n >= min_rows, F.lit(False)).alias("passed"),
+        ))
+    return stats.select(F.explode(F.array(*checks)).alias("c")).select(
+        "c.check_name", F.lit(table).alias("table_name"), "c.column_name", "c.count", "c.observed",
+        "c.passed",
+    )
+
+
+def _data_rows(tables, as_of: dt.datetime | None = None,
+               min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+    parts = [_table_rows(tables, t, as_of, min_rows) for t in ("shop_orders", "customers", "order_items")]
+    return _union(parts)
+
+
 def check_keys_populated(tables) -> DataFrame:
     """Non-NULL values of each key column; one value is enough to pass."""
-    spark = _spark(tables)
-    parts = []
-    for table, column in KEY_COLUMNS:
-        if tables.has(table):
-            part = tables.stored(table).agg(F.count(column).alias("non_null_count"))
-        else:
-            part = spark.range(1).select(F.lit(None).cast("long").alias("non_null_count"))
-        parts.append(
-            part.select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                "non_null_count",
-                F.coalesce(F.col("non_null_count") > 0, F.lit(False)).alias("passed"),
-            )
-        )
-    return _union(parts)
+    rows = _data_rows(tables).where(F.col("check_name") == "key_populated")
+    return rows.select("table_name", "column_name", F.col("count").alias("non_null_count"), "passed")
 
 
 def _now(as_of: dt.datetime | None):
@@ -98,21 +148,8 @@ def check_timestamp_range(tables, as_of: dt.datetime | None = None) -> DataFrame
 
 def check_min_rows(tables, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     """Stored rows of each core table, repeats included; passes at ``min_rows``."""
-    spark = _spark(tables)
-    parts = []
-    for table in SIZED_TABLES:
-        if tables.has(table):
-            part = tables.stored(table).agg(F.count(F.lit(1)).alias("row_count"))
-        else:
-            part = spark.range(1).select(F.lit(None).cast("long").alias("row_count"))
-        parts.append(
-            part.select(
-                F.lit(table).alias("table_name"),
-                "row_count",
-                F.coalesce(F.col("row_count") >= min_rows, F.lit(False)).alias("passed"),
-            )
-        )
-    return _union(parts)
+    rows = _data_rows(tables, min_rows=min_rows).where(F.col("check_name") == "min_rows")
+    return rows.select("table_name", F.col("count").alias("row_count"), "passed")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -124,7 +161,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def validate_dataset(tables, as_of: dt.datetime | None = None,
                      min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
-    """All seventeen checks as one report, one row per check."""
+    """All seventeen checks as one report, one row per check.
+
+    Each of the three data tables is scanned once, whatever number of checks
+    it feeds.
+    """
     required = check_required_tables(tables).select(
         F.lit("required_table").alias("check_name"),
         "table_name",
@@ -132,43 +173,7 @@ def validate_dataset(tables, as_of: dt.datetime | None = None,
         F.when(F.col("passed"), "present").otherwise("missing").alias("observed"),
         "passed",
     )
-    keys = check_keys_populated(tables).select(
-        F.lit("key_populated").alias("check_name"),
-        "table_name",
-        "column_name",
-        F.coalesce(
-            F.concat(F.col("non_null_count").cast("string"), F.lit(" non-null values")),
-            F.lit("table missing"),
-        ).alias("observed"),
-        "passed",
-    )
-    stamps = check_timestamp_range(tables, as_of).select(
-        F.lit("timestamp_range").alias("check_name"),
-        F.lit(TIMESTAMP_TABLE).alias("table_name"),
-        F.lit(TIMESTAMP_COLUMN).alias("column_name"),
-        F.when(
-            F.col("max_purchase").isNull(),
-            F.lit("no purchase times" if tables.has(TIMESTAMP_TABLE) else "table missing"),
-        )
-        .otherwise(
-            F.concat(
-                F.lit("from "), F.col("min_purchase").cast("string"),
-                F.lit(" to "), F.col("max_purchase").cast("string"),
-            )
-        )
-        .alias("observed"),
-        "passed",
-    )
-    sizes = check_min_rows(tables, min_rows).select(
-        F.lit("min_rows").alias("check_name"),
-        "table_name",
-        F.lit(None).cast("string").alias("column_name"),
-        F.coalesce(
-            F.concat(F.col("row_count").cast("string"), F.lit(" rows")), F.lit("table missing")
-        ).alias("observed"),
-        "passed",
-    )
-    return _union([required, keys, stamps, sizes])
+    return required.unionByName(_data_rows(tables, as_of, min_rows).drop("count"))
 
 
 def verdict(report: DataFrame) -> bool:
