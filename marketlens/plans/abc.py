@@ -98,13 +98,17 @@ def abc_by_category(tables, period: Period | None = None,
     Items whose product is NULL or missing from ``products`` drop.
     """
     check_cutoffs(tier_a, tier_b)
-    orders = facts.revenue_orders(tables, period)
-    categories = tables.products().select("product_id", "product_category_name")
-    revenue = (
-        facts.items_with_orders(tables, orders)
-        .join(categories, on="product_id")
-        .groupBy("product_category_name", "product_id")
-        .agg(F.sum("price").cast(REVENUE_TYPE).alias("total_revenue"))
+    # Revenue is summed per product before the category join, so a product sold
+    # everywhere is one row at that join, not a skewed partition.
+    per_product = product_revenue(tables, period).where(F.col("product_id").isNotNull())
+    categories = tables.products().groupBy("product_id").agg(
+        F.min("product_category_name").alias("product_category_name"),
+        F.count(F.lit(1)).alias("_copies"),
+    )
+    revenue = per_product.join(categories, on="product_id").select(
+        "product_category_name",
+        "product_id",
+        (F.col("total_revenue") * F.col("_copies")).cast(REVENUE_TYPE).alias("total_revenue"),
     )
     return pareto_tiers(revenue, "total_revenue", ("product_category_name",), tier_a, tier_b)
 
