@@ -243,3 +243,17 @@ def customer_rfm_segments(spark: SparkSession, path: str) -> DataFrame:
     from marketlens.plans import models
 
     return models.customer_rfm_segments(_ds(spark, path))
+
+
+# -- Reviews and catalogue
+
+def review_score_by_delay(spark: SparkSession, path: str) -> DataFrame:
+    from marketlens.plans import insights
+
+    return insights.review_score_by_delay(_ds(spark, path), DEFAULT_PERIOD)
+
+
+def category_revenue(spark: SparkSession, path: str) -> DataFrame:
+    from marketlens.plans import insights
+
+    return insights.category_revenue(_ds(spark, path), DEFAULT_PERIOD)

@@ -12,7 +12,16 @@ import pytest
 
 from compare import assert_same_rows, duck_over
 from marketlens import reports
-from marketlens.plans import abc, delivery, facts, leaderboards, quality, report_jobs, revenue
+from marketlens.plans import (
+    abc,
+    delivery,
+    facts,
+    insights,
+    leaderboards,
+    quality,
+    report_jobs,
+    revenue,
+)
 from marketlens.sources import io
 
 CASES = {
@@ -49,6 +58,8 @@ CASES = {
     "delivery_delay_quantiles": (
         reports.delivery_delay_quantiles, delivery.DELIVERY_DELAY_QUANTILES_SQL),
     "revenue_by_status": (reports.revenue_by_status, revenue.REVENUE_BY_STATUS_SQL),
+    "review_score_by_delay": (reports.review_score_by_delay, insights.REVIEW_SCORE_BY_DELAY_SQL),
+    "category_revenue": (reports.category_revenue, insights.CATEGORY_REVENUE_SQL),
     "daily_revenue": (reports.daily_revenue, revenue.DAILY_REVENUE_SQL),
     "filter_purchase_period": (reports.filter_purchase_period, revenue.FILTER_PURCHASE_PERIOD_SQL),
     "payment_item_reconciliation": (
