@@ -161,6 +161,20 @@ def customer_abc_classification(tables, period: Period | None = None,
     return pareto_tiers(spend, "total_spent", (), tier_a, tier_b)
 
 
+def running_revenue(tables, period: Period | None = None) -> DataFrame:
+    """Per product: item revenue, the running total largest first (ties share
+    it, NULL last) and the grand total, the numbers the tiers are cut from."""
+    revenue = product_revenue(tables, period).select("product_id", "total_revenue")
+    running = cumulative_total(revenue, "total_revenue", out="cumulative_revenue",
+                               total="grand_total", materialize=True)
+    return running.select(
+        "product_id",
+        "total_revenue",
+        F.col("cumulative_revenue").cast("decimal(38,2)").alias("cumulative_revenue"),
+        F.col("grand_total").cast("decimal(38,2)").alias("grand_total"),
+    )
+
+
 def abc_tier_summary(detail: DataFrame, key: str = "product_id",
                      measure: str = "total_revenue") -> DataFrame:
     """Per tier that occurs: non-NULL keys and the exact sum of the measure."""
@@ -276,6 +290,20 @@ FULL OUTER JOIN ({tiers_sql(_product_revenue_source("2018-01-01", "2019-01-01"),
   ON a.product_id IS NOT DISTINCT FROM b.product_id
 """
 
+RUNNING_REVENUE_SQL = f"""
+SELECT product_id, total_revenue,
+       CAST(SUM(total_revenue) OVER (ORDER BY total_revenue DESC NULLS LAST
+                                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS DECIMAL(38,2)) AS cumulative_revenue,
+       CAST(SUM(total_revenue) OVER () AS DECIMAL(38,2)) AS grand_total
+FROM (
+    SELECT i.product_id, CAST(SUM(CAST(i.price AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS total_revenue
+    FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+    WHERE {revenue_status_sql()} AND {period_sql()}
+    GROUP BY i.product_id
+) revenue
+"""
+
 PRODUCT_REVENUE_SQL = f"""
 SELECT i.product_id, CAST(SUM(CAST(i.price AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS total_revenue,
        COUNT(*) AS items_sold

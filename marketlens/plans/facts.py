@@ -20,6 +20,7 @@ from marketlens.functions.orders import (
     is_revenue_order,
 )
 from marketlens.functions.period import Period, as_period
+from marketlens.plans.sqltext import delivered_sql, period_sql, revenue_status_sql
 
 ORDER_COLUMNS = (
     "order_id",
@@ -134,3 +135,16 @@ JOIN customers c ON o.customer_id = c.customer_id
 JOIN order_items i ON o.order_id = i.order_id
 JOIN sellers s ON i.seller_id = s.seller_id
 """
+
+REVENUE_ORDERS_SQL = f"""
+SELECT * FROM shop_orders o WHERE {revenue_status_sql()} AND {period_sql()}
+"""
+
+DELIVERED_ORDERS_SQL = f"""
+SELECT * FROM shop_orders o WHERE {delivered_sql()} AND {period_sql()}
+"""
+
+COMPLETED_DELIVERIES_SQL = f"""
+SELECT * FROM shop_orders o
+WHERE {delivered_sql()} AND o.order_delivered_customer_date IS NOT NULL AND {period_sql()}
+"""

@@ -118,6 +118,13 @@ def seller_rank_by_volume(tables, period: Period | None = None) -> DataFrame:
     return ranked.select("seller_id", "total_orders_filled", "rank_by_volume")
 
 
+def seller_rank_by_value(tables, period: Period | None = None) -> DataFrame:
+    """Every seller with a delivered item, densely ranked by delivered item value."""
+    value = seller_value(tables, period)
+    ranked = dense_rank_desc(value, "total_product_value", out="rank_by_value", materialize=True)
+    return ranked.select("seller_id", "total_product_value", "rank_by_value")
+
+
 def seller_reach_approx(tables, period: Period | None = None,
                         relative_error: float = 0.02) -> DataFrame:
     """Per seller: joined item rows and an estimate of distinct people reached.
@@ -201,7 +208,7 @@ def _sellers_sql(start: str, end: str) -> str:
     GROUP BY s.seller_id"""
 
 
-def _best_sellers_sql(start: str, end: str) -> str:
+def _best_sellers_sql(start: str, end: str, limit: int = 100) -> str:
     return f"""
 SELECT * FROM (
     SELECT seller_id, total_product_value, total_orders_filled,
@@ -210,13 +217,21 @@ SELECT * FROM (
     FROM ({_sellers_sql(start, end)}) sellers_value
 ) ranked
 ORDER BY rank_by_value, seller_id
-LIMIT 100
+LIMIT {limit}
 """
 
 
 BEST_SELLERS_SQL = _best_sellers_sql("2000-01-01", "2099-12-31")
 BEST_SELLERS_2017_SQL = _best_sellers_sql("2017-01-01", "2018-01-01")
 
+TOP_TEN_SELLERS_SQL = _best_sellers_sql("2000-01-01", "2099-12-31", limit=10)
+
+SELLER_RANK_BY_VALUE_SQL = f"""
+SELECT seller_id, total_product_value,
+       DENSE_RANK() OVER (ORDER BY total_product_value DESC NULLS LAST) AS rank_by_value
+FROM ({_sellers_sql("2000-01-01", "2099-12-31")}) sellers_value
+"""
+
 SELLER_RANK_BY_VOLUME_SQL = f"""
 SELECT seller_id, total_orders_filled,
        DENSE_RANK() OVER (ORDER BY total_orders_filled DESC) AS rank_by_volume

@@ -257,3 +257,37 @@ def category_revenue(spark: SparkSession, path: str) -> DataFrame:
     from marketlens.plans import insights
 
     return insights.category_revenue(_ds(spark, path), DEFAULT_PERIOD)
+
+
+# -- Stages of the analyses, over the whole dataset
+
+def filter_revenue_orders(spark: SparkSession, path: str) -> DataFrame:
+    from marketlens.plans import facts
+
+    return facts.revenue_orders(_ds(spark, path), DEFAULT_PERIOD)
+
+
+def filter_delivered_orders(spark: SparkSession, path: str) -> DataFrame:
+    from marketlens.plans import facts
+
+    return facts.delivered_orders(_ds(spark, path), DEFAULT_PERIOD)
+
+
+def filter_has_delivery_date(spark: SparkSession, path: str) -> DataFrame:
+    from marketlens.plans import facts
+
+    return facts.completed_deliveries(_ds(spark, path), DEFAULT_PERIOD)
+
+
+def window_running_total(spark: SparkSession, path: str) -> DataFrame:
+    return abc.running_revenue(_ds(spark, path), DEFAULT_PERIOD)
+
+
+def window_rank_by_value(spark: SparkSession, path: str) -> DataFrame:
+    return leaderboards.seller_rank_by_value(_ds(spark, path), DEFAULT_PERIOD)
+
+
+def window_rank_by_volume(spark: SparkSession, path: str) -> DataFrame:
+    """The seller leaderboard cut at ten, where ranks by volume taken before the
+    cut show gaps."""
+    return leaderboards.best_sellers(_ds(spark, path), DEFAULT_PERIOD, limit=10)

@@ -60,6 +60,11 @@ CASES = {
     "revenue_by_status": (reports.revenue_by_status, revenue.REVENUE_BY_STATUS_SQL),
     "review_score_by_delay": (reports.review_score_by_delay, insights.REVIEW_SCORE_BY_DELAY_SQL),
     "category_revenue": (reports.category_revenue, insights.CATEGORY_REVENUE_SQL),
+    "filter_revenue_orders": (reports.filter_revenue_orders, facts.REVENUE_ORDERS_SQL),
+    "filter_delivered_orders": (reports.filter_delivered_orders, facts.DELIVERED_ORDERS_SQL),
+    "filter_has_delivery_date": (reports.filter_has_delivery_date, facts.COMPLETED_DELIVERIES_SQL),
+    "window_running_total": (reports.window_running_total, abc.RUNNING_REVENUE_SQL),
+    "window_rank_by_value": (reports.window_rank_by_value, leaderboards.SELLER_RANK_BY_VALUE_SQL),
     "daily_revenue": (reports.daily_revenue, revenue.DAILY_REVENUE_SQL),
     "filter_purchase_period": (reports.filter_purchase_period, revenue.FILTER_PURCHASE_PERIOD_SQL),
     "payment_item_reconciliation": (
@@ -87,6 +92,7 @@ TOP_K = {
     "best_customers_2017": (reports.best_customers_2017, leaderboards.BEST_CUSTOMERS_2017_SQL),
     "best_sellers": (reports.best_sellers, leaderboards.BEST_SELLERS_SQL),
     "best_sellers_2017": (reports.best_sellers_2017, leaderboards.BEST_SELLERS_2017_SQL),
+    "window_rank_by_volume": (reports.window_rank_by_volume, leaderboards.TOP_TEN_SELLERS_SQL),
 }
 
 DATE_COLUMNS = ("purchase_date",)
