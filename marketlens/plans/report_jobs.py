@@ -88,11 +88,21 @@ def abc_summary_json_export(tables, out_dir: str, period: Period | None = None,
     return tables.spark.read.schema(SUMMARY_SCHEMA).json(path)
 
 
+ANALYSES = ("abc", "best_customers", "best_sellers", "delivery_routes")
+# Tables each analysis reads.
+_NEEDS = {
+    "abc": ("shop_orders", "order_items"),
+    "best_customers": ("shop_orders", "order_payments", "customers"),
+    "best_sellers": ("shop_orders", "order_items", "sellers"),
+    "delivery_routes": ("shop_orders", "order_items", "customers", "sellers"),
+}
+
+
 def all_analyses_report_job(tables, out_dir: str, start: str | dt.date = "2000-01-01",
                             end: str | dt.date = "2099-12-31", tier_a: float = DEFAULT_TIER_A,
-                            tier_b: float = DEFAULT_TIER_B,
-                            as_of: dt.datetime | None = None) -> DataFrame:
-    """Validate, then run and write all four analyses for one period.
+                            tier_b: float = DEFAULT_TIER_B, as_of: dt.datetime | None = None,
+                            analyses: tuple[str, ...] = ANALYSES) -> DataFrame:
+    """Validate, then run and write the chosen analyses (default: all four).
 
     Outputs under ``out_dir``: ``abc_detail`` and the other results as Parquet,
     ``abc_summary`` as CSV.  Returns the rows written per output, counted from
@@ -100,22 +110,28 @@ def all_analyses_report_job(tables, out_dir: str, start: str | dt.date = "2000-0
     """
     period = Period.of(start, end)
     check_cutoffs(tier_a, tier_b)
-    _require(tables, "shop_orders", "order_items", "order_payments", "customers", "sellers")
+    unknown = set(analyses) - set(ANALYSES)
+    if unknown:
+        raise ValueError(f"unknown analyses {sorted(unknown)}; choose from {ANALYSES}")
+    _require(tables, *sorted({t for a in analyses for t in _NEEDS[a]}))
     spark = tables.spark
     _validate_and_warn(tables, as_of)
 
     paths = {}
-    detail_path = paths["abc_detail"] = f"{out_dir}/abc_detail.parquet"
-    write_parquet(abc_classification(tables, period, tier_a, tier_b), detail_path)
-    summary_path = paths["abc_summary"] = f"{out_dir}/abc_summary.csv"
-    write_csv(abc_tier_summary(spark.read.parquet(detail_path)), summary_path)
-    for name, result in (
-        ("best_customers", leaderboards.best_customers(tables, period)),
-        ("best_sellers", leaderboards.best_sellers(tables, period)),
-        ("delivery_routes", delivery.delivery_route_performance(tables, period)),
-    ):
-        paths[name] = f"{out_dir}/{name}.parquet"
-        write_parquet(result, paths[name])
+    if "abc" in analyses:
+        detail_path = paths["abc_detail"] = f"{out_dir}/abc_detail.parquet"
+        write_parquet(abc_classification(tables, period, tier_a, tier_b), detail_path)
+        summary_path = paths["abc_summary"] = f"{out_dir}/abc_summary.csv"
+        write_csv(abc_tier_summary(spark.read.parquet(detail_path)), summary_path)
+    builders = {
+        "best_customers": lambda: leaderboards.best_customers(tables, period),
+        "best_sellers": lambda: leaderboards.best_sellers(tables, period),
+        "delivery_routes": lambda: delivery.delivery_route_performance(tables, period),
+    }
+    for name in ANALYSES[1:]:
+        if name in analyses:
+            paths[name] = f"{out_dir}/{name}.parquet"
+            write_parquet(builders[name](), paths[name])
 
     counts = None
     for name, path in paths.items():

@@ -108,3 +108,15 @@ def test_list_and_load_round_trip(spark, sf001):
 def test_missing_dataset_folder_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         Dataset(spark, "/nonexistent/marketlens").table_names
+
+
+def test_all_analyses_job_runs_a_chosen_subset(spark):
+    out = _out()
+    counts = report_jobs.all_analyses_report_job(
+        reference_shop(spark), out, "2017-01-01", "2018-01-01",
+        analyses=("best_customers", "delivery_routes"),
+    )
+    got = {r["output_name"]: r["rows_written"] for r in counts.collect()}
+    assert got == {"best_customers": 3, "delivery_routes": 0}
+    with pytest.raises(ValueError):
+        report_jobs.all_analyses_report_job(reference_shop(spark), out, analyses=("charts",))
