@@ -14,6 +14,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.period import Period
@@ -40,6 +41,15 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
+def sorted_by_measure(df: DataFrame, measure: str, *keys: str) -> DataFrame:
+    """Largest ``measure`` first (NULL last), ties by key, for written reports.
+
+    Spark sorts with a sampled range partitioning, so the sort is spread over
+    all tasks; the written files come out in order.
+    """
+    return df.orderBy(F.desc_nulls_last(measure), *[F.asc_nulls_last(k) for k in keys])
+
+
 def _validate_and_warn(tables, as_of: dt.datetime | None) -> bool:
     report = quality.validate_dataset(tables, as_of)
     failed = quality.failed_checks(report)
@@ -72,7 +82,8 @@ def abc_report_job(tables, out_dir: str, start: str | dt.date = "2000-01-01",
     _validate_and_warn(tables, as_of)
 
     detail_path = f"{out_dir}/detail.parquet"
-    write_parquet(abc_classification(tables, period, tier_a, tier_b), detail_path)
+    detail = abc_classification(tables, period, tier_a, tier_b)
+    write_parquet(sorted_by_measure(detail, "total_revenue", "product_id"), detail_path)
     detail = spark.read.parquet(detail_path)
 
     summary_path = f"{out_dir}/summary.csv"
@@ -120,13 +131,16 @@ def all_analyses_report_job(tables, out_dir: str, start: str | dt.date = "2000-0
     paths = {}
     if "abc" in analyses:
         detail_path = paths["abc_detail"] = f"{out_dir}/abc_detail.parquet"
-        write_parquet(abc_classification(tables, period, tier_a, tier_b), detail_path)
+        detail = abc_classification(tables, period, tier_a, tier_b)
+        write_parquet(sorted_by_measure(detail, "total_revenue", "product_id"), detail_path)
         summary_path = paths["abc_summary"] = f"{out_dir}/abc_summary.csv"
         write_csv(abc_tier_summary(spark.read.parquet(detail_path)), summary_path)
     builders = {
         "best_customers": lambda: leaderboards.best_customers(tables, period),
         "best_sellers": lambda: leaderboards.best_sellers(tables, period),
-        "delivery_routes": lambda: delivery.delivery_route_performance(tables, period),
+        "delivery_routes": lambda: sorted_by_measure(
+            delivery.delivery_route_performance(tables, period), "avg_days_late", "origin",
+            "destination"),
     }
     for name in ANALYSES[1:]:
         if name in analyses:

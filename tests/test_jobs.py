@@ -120,3 +120,10 @@ def test_all_analyses_job_runs_a_chosen_subset(spark):
     assert got == {"best_customers": 3, "delivery_routes": 0}
     with pytest.raises(ValueError):
         report_jobs.all_analyses_report_job(reference_shop(spark), out, analyses=("charts",))
+
+
+def test_written_detail_is_sorted_largest_first(spark):
+    out = _out()
+    report_jobs.abc_report_job(reference_shop(spark), out, "2017-01-01", "2018-01-01")
+    rows = [(r["total_revenue"], r["product_id"]) for r in spark.read.parquet(f"{out}/detail.parquet").collect()]
+    assert [p for _, p in rows] == ["p1", "p2", "p3", "p4", "p5"]
