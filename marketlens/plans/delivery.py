@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.orders import (
-    DELIVERED_AT,
-    ESTIMATED,
     PURCHASED,
     days_late,
     is_late,

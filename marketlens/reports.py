@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.period import DEFAULT_PERIOD, YEAR_2017, YEAR_2018
-from marketlens.plans import abc, delivery, leaderboards, quality, report_jobs, revenue
+from marketlens.plans import (
+    abc,
+    delivery,
+    facts,
+    insights,
+    leaderboards,
+    models,
+    quality,
+    report_jobs,
+    revenue,
+)
 from marketlens.session import new_work_dir
 from marketlens.sources import io
 from marketlens.sources.dataset import Dataset
@@ -147,26 +157,18 @@ def payment_item_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 # -- Joined relations
 
 def join_items_orders(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import facts
-
     return facts.items_with_orders(_ds(spark, path))
 
 
 def join_customer_payments(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import facts
-
     return facts.payments_with_people(_ds(spark, path))
 
 
 def join_seller_items(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import facts
-
     return facts.seller_items(_ds(spark, path))
 
 
 def join_route_items(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import facts
-
     return facts.route_items(_ds(spark, path))
 
 
@@ -234,48 +236,34 @@ def abc_summary_json_export(spark: SparkSession, path: str) -> DataFrame:
 # -- Models
 
 def late_delivery_model(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import models
-
     return models.late_delivery_scores(_ds(spark, path)).select("order_id", "late_probability")
 
 
 def customer_rfm_segments(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import models
-
     return models.customer_rfm_segments(_ds(spark, path))
 
 
 # -- Reviews and catalogue
 
 def review_score_by_delay(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import insights
-
     return insights.review_score_by_delay(_ds(spark, path), DEFAULT_PERIOD)
 
 
 def category_revenue(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import insights
-
     return insights.category_revenue(_ds(spark, path), DEFAULT_PERIOD)
 
 
 # -- Stages of the analyses, over the whole dataset
 
 def filter_revenue_orders(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import facts
-
     return facts.revenue_orders(_ds(spark, path), DEFAULT_PERIOD)
 
 
 def filter_delivered_orders(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import facts
-
     return facts.delivered_orders(_ds(spark, path), DEFAULT_PERIOD)
 
 
 def filter_has_delivery_date(spark: SparkSession, path: str) -> DataFrame:
-    from marketlens.plans import facts
-
     return facts.completed_deliveries(_ds(spark, path), DEFAULT_PERIOD)
 
 
