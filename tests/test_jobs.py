@@ -127,3 +127,24 @@ def test_written_detail_is_sorted_largest_first(spark):
     report_jobs.abc_report_job(reference_shop(spark), out, "2017-01-01", "2018-01-01")
     rows = [(r["total_revenue"], r["product_id"]) for r in spark.read.parquet(f"{out}/detail.parquet").collect()]
     assert [p for _, p in rows] == ["p1", "p2", "p3", "p4", "p5"]
+
+
+def test_job_with_missing_side_table_warns_and_writes(spark):
+    out = _out()
+    tables = reference_shop(spark)
+    assert not tables.has("geolocation")
+    summary = report_jobs.abc_report_job(tables, out, "2017-01-01", "2018-01-01")
+    assert summary.count() == 3
+    assert spark.read.parquet(f"{out}/detail.parquet").count() == 5
+
+
+def test_missing_orders_fails_checks_and_stops_analysis(spark):
+    from marketlens.plans import abc
+
+    tables = reference_shop(spark)
+    del tables._frames["shop_orders"]
+    report = quality.validate_dataset(tables).collect()
+    assert len(report) == 17
+    assert not any(r["passed"] for r in report if r["table_name"] == "shop_orders")
+    with pytest.raises(MissingTableError):
+        abc.abc_classification(tables)

@@ -182,3 +182,30 @@ def test_reconciliation_counts_each_order_once(spark):
                   "payments_total", "difference")
     assert got == [("o2", Decimal("3.00"), Decimal("1.00"), Decimal("-2.00")),
                    ("o3", Decimal("0.00"), Decimal("7.00"), Decimal("7.00"))]
+
+
+def test_start_equal_to_end_keeps_only_that_midnight(spark):
+    tables = shop(
+        spark,
+        orders=[order("o1", "c", "delivered", "2017-05-01"),
+                order("o2", "c", "delivered", "2017-05-01 00:00:01")],
+        items=[item("o1", "p1", "s", 1), item("o2", "p2", "s", 1)],
+    )
+    day = Period.of("2017-05-01", "2017-05-01")
+    assert [r["product_id"] for r in abc.abc_classification(tables, day).collect()] == ["p1"]
+
+
+def test_route_support_counts_item_rows(spark):
+    orders = [order("big", "c1", "delivered", "2017-02-01", "2017-02-10", "2017-02-10")]
+    orders += [order(f"s{i}", "c2", "delivered", "2017-02-01", "2017-02-10", "2017-02-10")
+               for i in range(20)]
+    items = [item("big", "p", "s1", 1, n=k) for k in range(1, 22)]
+    items += [item(f"s{i}", "p", "s1", 1) for i in range(20)]
+    tables = shop(spark, orders=orders, items=items,
+                  customers=[customer("c1", "u1", "A"), customer("c2", "u2", "B")],
+                  sellers=[seller("s1", "N")])
+    got = collect(delivery.delivery_route_performance(tables), "destination", "total_orders",
+                  "avg_days_late", "late_percent")
+    # 21 item rows of one order pass; 20 single-item orders do not.  Delivery at
+    # the estimate's exact time is 0 days and not late.
+    assert got == [("A", 21, 0.0, 0.0)]
