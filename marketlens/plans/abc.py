@@ -202,7 +202,7 @@ def abc_tier_migration(tables, before: Period, after: Period,
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 def _product_revenue_source(start: str, end: str) -> str:
     return f"""(

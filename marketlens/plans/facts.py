@@ -103,7 +103,7 @@ def route_items(tables, orders: DataFrame | None = None) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 JOIN_ITEMS_ORDERS_SQL = """
 SELECT i.order_id, i.product_id, i.seller_id, CAST(i.price AS DECIMAL(18,2)) AS price,

@@ -84,7 +84,7 @@ def category_revenue(tables, period: Period | None = None) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 def _band_sql(days: str) -> str:
     parts = []

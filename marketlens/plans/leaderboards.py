@@ -151,7 +151,7 @@ def seller_reach_approx(tables, period: Period | None = None,
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 def _people_sql(start: str, end: str, extra: str = "") -> str:
     cols = f"c.{extra}, " if extra else ""

@@ -191,7 +191,7 @@ def failed_checks(report: DataFrame) -> list[str]:
     return lines
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 CHECK_REQUIRED_TABLES_SQL = """
 SELECT t.table_name,

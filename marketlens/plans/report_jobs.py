@@ -157,7 +157,7 @@ def all_analyses_report_job(tables, out_dir: str, start: str | dt.date = "2000-0
     return counts
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 ABC_REPORT_JOB_SQL = ABC_SUMMARY_JSON_EXPORT_SQL = abc_sql.ABC_TIER_SUMMARY_SQL
 

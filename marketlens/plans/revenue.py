@@ -74,7 +74,7 @@ def payment_item_reconciliation(tables) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 REVENUE_BY_STATUS_SQL = f"""
 SELECT o.order_status, COUNT(DISTINCT o.order_id) AS orders, COUNT(*) AS item_rows,

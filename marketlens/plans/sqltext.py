@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL the tests run on DuckDB.
+"""Shared fragments of the plain SQL statements the tests run on DuckDB.
 
 Each analysis module keeps, beside its DataFrame code, a plain SQL statement of
 what the analysis returns, written over tables registered under their own names.

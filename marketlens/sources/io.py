@@ -85,7 +85,7 @@ def load_order_tables(dataset: Dataset, out_root: str,
     return loaded, counts
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 SCAN_ORDERS_SQL = """
 SELECT order_id, customer_id, order_status, order_purchase_timestamp,

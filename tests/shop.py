@@ -60,7 +60,7 @@ def shop(spark: SparkSession, orders=(), items=(), payments=(), customers=(), se
     })
 
 
-def reference_shop(spark: SparkSession) -> Tables:
+def sample_shop(spark: SparkSession) -> Tables:
     """Eight orders around the 2017 period with the cases the rules distinguish."""
     return shop(
         spark,

@@ -12,7 +12,7 @@ from marketlens.plans import quality, report_jobs
 from marketlens.sources import io
 from marketlens.sources.dataset import Dataset, MissingTableError
 from marketlens.sources.schemas import EXPECTED_TABLES
-from shop import customer, item, order, reference_shop, shop
+from shop import customer, item, order, sample_shop, shop
 
 
 def _out() -> str:
@@ -21,7 +21,7 @@ def _out() -> str:
 
 def test_abc_report_job_writes_and_replaces(spark):
     out = _out()
-    tables = reference_shop(spark)
+    tables = sample_shop(spark)
     first = report_jobs.abc_report_job(tables, out, "2017-01-01", "2018-01-01").collect()
     assert [(r["abc_tier"], r["total_products"]) for r in first] == [("A", 2), ("B", 2), ("C", 1)]
     with open(next(f for f in _files(f"{out}/summary.csv") if f.endswith(".csv"))) as fh:
@@ -37,7 +37,7 @@ def _files(folder: str) -> list[str]:
 
 
 def test_job_rejects_bad_arguments_before_work(spark):
-    tables = reference_shop(spark)
+    tables = sample_shop(spark)
     with pytest.raises(ValueError):
         report_jobs.abc_report_job(tables, _out(), "2018-01-02", "2018-01-01")
     with pytest.raises(ValueError):
@@ -113,25 +113,25 @@ def test_missing_dataset_folder_is_an_error(spark):
 def test_all_analyses_job_runs_a_chosen_subset(spark):
     out = _out()
     counts = report_jobs.all_analyses_report_job(
-        reference_shop(spark), out, "2017-01-01", "2018-01-01",
+        sample_shop(spark), out, "2017-01-01", "2018-01-01",
         analyses=("best_customers", "delivery_routes"),
     )
     got = {r["output_name"]: r["rows_written"] for r in counts.collect()}
     assert got == {"best_customers": 3, "delivery_routes": 0}
     with pytest.raises(ValueError):
-        report_jobs.all_analyses_report_job(reference_shop(spark), out, analyses=("charts",))
+        report_jobs.all_analyses_report_job(sample_shop(spark), out, analyses=("charts",))
 
 
 def test_written_detail_is_sorted_largest_first(spark):
     out = _out()
-    report_jobs.abc_report_job(reference_shop(spark), out, "2017-01-01", "2018-01-01")
+    report_jobs.abc_report_job(sample_shop(spark), out, "2017-01-01", "2018-01-01")
     rows = [(r["total_revenue"], r["product_id"]) for r in spark.read.parquet(f"{out}/detail.parquet").collect()]
     assert [p for _, p in rows] == ["p1", "p2", "p3", "p4", "p5"]
 
 
 def test_job_with_missing_side_table_warns_and_writes(spark):
     out = _out()
-    tables = reference_shop(spark)
+    tables = sample_shop(spark)
     assert not tables.has("geolocation")
     summary = report_jobs.abc_report_job(tables, out, "2017-01-01", "2018-01-01")
     assert summary.count() == 3
@@ -141,7 +141,7 @@ def test_job_with_missing_side_table_warns_and_writes(spark):
 def test_missing_orders_fails_checks_and_stops_analysis(spark):
     from marketlens.plans import abc
 
-    tables = reference_shop(spark)
+    tables = sample_shop(spark)
     del tables._frames["shop_orders"]
     report = quality.validate_dataset(tables).collect()
     assert len(report) == 17

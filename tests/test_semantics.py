@@ -8,7 +8,7 @@ import pytest
 
 from marketlens.functions.period import Period
 from marketlens.plans import abc, delivery, leaderboards, revenue
-from shop import customer, item, order, payment, reference_shop, seller, shop
+from shop import customer, item, order, payment, sample_shop, seller, shop
 
 YEAR = Period.of("2017-01-01", "2018-01-01")
 
@@ -17,8 +17,8 @@ def collect(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_abc_on_reference_shop(spark):
-    detail = abc.abc_classification(reference_shop(spark), YEAR)
+def test_abc_on_sample_shop(spark):
+    detail = abc.abc_classification(sample_shop(spark), YEAR)
     got = collect(detail, "product_id", "total_revenue", "pct_of_total", "abc_tier")
     assert got == [
         ("p1", Decimal("600.00"), 60.0, "A"),
@@ -94,7 +94,7 @@ def test_status_and_period_rules(spark):
 
 def test_cutoffs_and_dates_are_checked_before_work(spark):
     with pytest.raises(ValueError):
-        abc.abc_classification(reference_shop(spark), tier_a=0.9, tier_b=0.9)
+        abc.abc_classification(sample_shop(spark), tier_a=0.9, tier_b=0.9)
     with pytest.raises(ValueError):
         Period.of("2018-01-02", "2018-01-01")
     with pytest.raises(ValueError):
@@ -102,15 +102,15 @@ def test_cutoffs_and_dates_are_checked_before_work(spark):
     assert Period.of("2018-01-01", "2018-01-01").start == Period.of("2018-01-01").start
 
 
-def test_best_customers_on_reference_shop(spark):
-    got = collect(leaderboards.best_customers(reference_shop(spark), YEAR),
+def test_best_customers_on_sample_shop(spark):
+    got = collect(leaderboards.best_customers(sample_shop(spark), YEAR),
                   "customer_unique_id", "total_spent", "total_orders", "customer_rank")
     assert got == [("u1", Decimal("830.00"), 2, 1), ("u2", Decimal("135.00"), 2, 2),
                    ("u3", Decimal("135.00"), 1, 2)]
 
 
-def test_best_sellers_on_reference_shop(spark):
-    got = collect(leaderboards.best_sellers(reference_shop(spark), YEAR),
+def test_best_sellers_on_sample_shop(spark):
+    got = collect(leaderboards.best_sellers(sample_shop(spark), YEAR),
                   "seller_id", "total_product_value", "total_orders_filled", "rank_by_value",
                   "rank_by_volume")
     assert got == [("s1", Decimal("800.00"), 2, 1, 1), ("s2", Decimal("125.00"), 2, 2, 1)]
@@ -138,11 +138,11 @@ def test_leaderboard_limit_is_rows_not_ranks(spark):
     assert max(r["customer_unique_id"] for r in got) == "u099"
 
 
-def test_routes_on_reference_shop(spark):
-    got = collect(delivery.delivery_route_performance(reference_shop(spark), YEAR, min_rows=1),
+def test_routes_on_sample_shop(spark):
+    got = collect(delivery.delivery_route_performance(sample_shop(spark), YEAR, min_rows=1),
                   "origin", "destination", "avg_days_late", "late_percent", "total_orders")
     assert got == [("N", "N", -3.3, 66.7, 3), ("W", "S", 1.0, 100.0, 1)]
-    assert delivery.delivery_route_performance(reference_shop(spark), YEAR).count() == 0
+    assert delivery.delivery_route_performance(sample_shop(spark), YEAR).count() == 0
 
 
 def test_route_rows_are_items_and_null_estimates_are_not_late(spark):

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same files.
+"""Each query against its plain SQL statement, run by DuckDB over the same files.
 
 The SQL uses plain, unpartitioned windows and the textbook joins, so it also
 checks the distributed forms (bucketed running totals, top-k before rank,
@@ -105,7 +105,7 @@ def dataset(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted({**CASES, **TOP_K}))
-def test_query_matches_reference_sql(spark, dataset, name):
+def test_query_matches_its_sql(spark, dataset, name):
     folder, con = dataset
     run, sql = {**CASES, **TOP_K}[name]
     got = run(spark, folder).toPandas()
