@@ -97,3 +97,7 @@ SCAN_ORDER_ITEMS_SQL = """
 SELECT order_id, product_id, seller_id, CAST(price AS DECIMAL(18,2)) AS price
 FROM order_items
 """
+
+LOAD_ORDER_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_loaded FROM {name}" for name in EXPECTED_TABLES
+)

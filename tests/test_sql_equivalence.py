@@ -75,6 +75,7 @@ CASES = {
     "join_route_items": (reports.join_route_items, facts.JOIN_ROUTE_ITEMS_SQL),
     "scan_orders": (reports.scan_orders, io.SCAN_ORDERS_SQL),
     "scan_order_items": (reports.scan_order_items, io.SCAN_ORDER_ITEMS_SQL),
+    "load_order_tables": (reports.load_order_tables, io.LOAD_ORDER_TABLES_SQL),
     "check_keys_populated": (reports.check_keys_populated, quality.CHECK_KEYS_POPULATED_SQL),
     "check_min_rows": (reports.check_min_rows, quality.CHECK_MIN_ROWS_SQL),
     "check_timestamp_range": (reports.check_timestamp_range, quality.CHECK_TIMESTAMP_RANGE_SQL),
