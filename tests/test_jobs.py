@@ -148,3 +148,18 @@ def test_missing_orders_fails_checks_and_stops_analysis(spark):
     assert not any(r["passed"] for r in report if r["table_name"] == "shop_orders")
     with pytest.raises(MissingTableError):
         abc.abc_classification(tables)
+
+
+def test_catalog_dataset_gives_the_same_results(spark, sf001):
+    from marketlens.plans import abc, delivery
+    from marketlens.sources import CatalogDataset
+
+    folder = Dataset(spark, sf001)
+    for name in EXPECTED_TABLES:
+        spark.read.parquet(folder.path(name)).createOrReplaceGlobalTempView(name)
+    catalog = CatalogDataset(spark, "global_temp")
+    assert set(EXPECTED_TABLES) <= set(catalog.table_names)
+    for build in (abc.abc_classification, delivery.delivery_route_performance):
+        assert build(catalog).exceptAll(build(folder)).count() == 0
+        assert build(folder).exceptAll(build(catalog)).count() == 0
+    assert quality.verdict(quality.validate_dataset(catalog)) is False  # future purchase times
