@@ -115,8 +115,8 @@ def paired_changes(orders: DataFrame, items: DataFrame, attrs: Sequence[tuple[st
             orders_part = pdf[is_order]
             new_copies += len(orders_part)
             if new_attrs is None and len(orders_part):
-                first = orders_part.iloc[0]
-                new_attrs = [typed(plain(first[n]), t) for n, t in attrs]
+                head = orders_part.iloc[0]
+                new_attrs = [typed(plain(head[n]), t) for n, t in attrs]
             items_part = pdf[~is_order]
             for row in items_part[key_names + ["_cents"]].itertuples(index=False):
                 k = tuple(plain(v) for v in row[:-1])
@@ -128,8 +128,9 @@ def paired_changes(orders: DataFrame, items: DataFrame, attrs: Sequence[tuple[st
                     acc[2] += int(cents)
         total_copies = copies + new_copies
         out = []
-        had_pairs = copies > 0 and bool(old_items)
-        first = 0 if had_pairs else 1
+        # The first emitted row of an order that had no joined pair before
+        # carries first_pair = 1, so distinct orders can be summed downstream.
+        first = 0 if copies > 0 and old_items else 1
         for k in set(old_items) | set(new_items):
             o = old_items.get(k, [0, 0, 0])
             n = new_items.get(k, [0, 0, 0])
