@@ -1,23 +1,25 @@
 """Streaming versions of the revenue and lateness analyses."""
 
 from marketlens.streaming.live import (
-    daily_revenue_totals,
+    LiveTable,
+    daily_revenue_live,
     daily_revenue_view,
-    product_revenue_totals,
+    merge_batch,
+    product_revenue_live,
     product_revenue_view,
     read_result_table,
-    route_lateness_totals,
+    route_lateness_live,
     route_lateness_view,
-    start_result_table,
 )
 
 __all__ = [
-    "daily_revenue_totals",
+    "LiveTable",
+    "daily_revenue_live",
     "daily_revenue_view",
-    "product_revenue_totals",
+    "merge_batch",
+    "product_revenue_live",
     "product_revenue_view",
     "read_result_table",
-    "route_lateness_totals",
+    "route_lateness_live",
     "route_lateness_view",
-    "start_result_table",
 ]

@@ -1,21 +1,30 @@
 """Results kept current while orders and items arrive as streams.
 
-Each query pairs the order stream with the item stream through the order-keyed
-state of ``order_join``, adds up the changes in a Spark streaming aggregation,
-and writes the complete aggregate to a *result table* after every micro-batch.
-The result table is a folder of versions, one per micro-batch, and readers take
-the newest finished version; writing a version twice (after a restart replays
-a micro-batch) replaces it, so replays neither lose nor double rows.
-
-Rows are never dropped for lateness: there is no watermark, and an item or an
-order that arrives long after the other still joins and updates its group.
+Orders and items are paired by Spark's stream-stream inner join on
+``order_id``.  Its state (every kept order row and every item row) lives in the
+checkpointed state store, so each micro-batch emits exactly the pairs that
+became possible in it, whichever side arrived first and however late; there is
+no watermark, so no row is ever dropped for lateness.  A repeated row is a row
+of its own in the join state and pairs once per copy, as in the batch join.
+
+Spark allows no aggregation after such a join in a streaming plan, so each
+micro-batch's pairs are summed per result key in ``foreachBatch`` and merged
+into a *result table*: a folder of versions, version ``n`` being version
+``n - 1`` plus the sums of micro-batch ``n``.  A replayed micro-batch rewrites
+its own version from the previous one, so a restart after a failure neither
+loses nor double-counts rows.  Readers take the newest finished version.
+
+Everything runs in the JVM: the join, the dedup state and the merges are
+DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.orders import (
@@ -30,64 +39,151 @@ from marketlens.functions.period import Period, as_period
 from marketlens.plans.delivery import DEFAULT_MIN_ROWS, lateness_measures
 from marketlens.sources.dataset import list_entries
 from marketlens.sources.io import write_parquet
-from marketlens.streaming.order_join import paired_changes
 
-_S = T.StringType()
 VERSION_PREFIX = "version="
+MONEY_SUM = "decimal(38,2)"
 
 
-def _revenue(cents: str = "cents", priced: str = "priced_pairs"):
-    """Exact revenue from a sum of cents; NULL when no joined row had a price."""
-    return F.when(
-        F.col(priced) > 0, (F.col(cents).cast("decimal(38,0)") / 100).cast("decimal(28,2)")
-    )
+@dataclass(frozen=True)
+class LiveTable:
+    """A stream of pair rows and how to sum them into a result table."""
+
+    pairs: DataFrame
+    keys: tuple[str, ...]
+    sums: tuple[str, ...]
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+
+    def start(self, result_dir: str, checkpoint_dir: str, query_name: str | None = None,
+              trigger: dict | None = None) -> StreamingQuery:
+        """Run the stream, keeping the summed result current under ``result_dir``."""
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            rows = self.prepare(batch) if self.prepare else batch
+            merge_batch(rows, batch_id, result_dir, self.keys, self.sums)
+
+        writer = (
+            self.pairs.writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(publish)
+        )
+        if query_name:
+            writer = writer.queryName(query_name)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.start()
+
+
+def _versions(spark: SparkSession, result_dir: str) -> list[tuple[int, str]]:
+    try:
+        names = list_entries(spark, result_dir)
+    except FileNotFoundError:
+        return []
+    found = []
+    for name in names:
+        if name.startswith(VERSION_PREFIX):
+            path = f"{result_dir}/{name}"
+            if "_SUCCESS" in list_entries(spark, path):
+                found.append((int(name[len(VERSION_PREFIX):]), path))
+    return sorted(found)
+
+
+def merge_batch(rows: DataFrame, batch_id: int, result_dir: str, keys: Sequence[str],
+                sums: Sequence[str]) -> None:
+    """Write version ``batch_id``: the newest earlier version plus ``rows`` summed."""
+    spark = rows.sparkSession
+    summed = [F.sum(c).alias(c) for c in sums]
+    merged = rows.groupBy(*keys).agg(*summed)
+    earlier = [path for n, path in _versions(spark, result_dir) if n < batch_id]
+    if earlier:
+        previous = spark.read.parquet(earlier[-1])
+        merged = previous.unionByName(merged).groupBy(*keys).agg(*summed)
+    write_parquet(merged, f"{result_dir}/{VERSION_PREFIX}{batch_id:012d}")
+
+
+def read_result_table(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The newest finished version of a result table."""
+    versions = _versions(spark, result_dir)
+    if not versions:
+        raise FileNotFoundError(f"no finished version under {result_dir}")
+    return spark.read.parquet(versions[-1][1])
+
+
+def _money(col) -> F.Column:
+    return F.coalesce(col, F.lit(0)).cast(MONEY_SUM)
+
+
+def _priced(col) -> F.Column:
+    return F.when(col.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+
+
+def _revenue() -> F.Column:
+    """Exact revenue; NULL when no joined row had a price."""
+    return F.when(F.col("priced") > 0, F.col("revenue").cast("decimal(28,2)"))
 
 
 # -- per-product revenue
 
-def product_revenue_totals(orders: DataFrame, items: DataFrame,
-                           period: Period | None = None) -> DataFrame:
-    """Streaming aggregate per product: joined rows, priced rows, cents."""
+def product_revenue_live(orders: DataFrame, items: DataFrame,
+                         period: Period | None = None) -> LiveTable:
+    """Item revenue and item rows per product over revenue-counting orders."""
     kept = orders.where(is_revenue_order() & as_period(period).contains(PURCHASED))
-    changes = paired_changes(kept, items, attrs=[], keys=[("product_id", _S)])
-    return changes.groupBy("product_id").agg(
-        F.sum("pairs").alias("pairs"),
-        F.sum("priced_pairs").alias("priced_pairs"),
-        F.sum("cents").alias("cents"),
+    pairs = items.select("order_id", "product_id", "price").join(
+        kept.select("order_id"), on="order_id"
+    ).select(
+        "product_id",
+        F.lit(1).cast("long").alias("pairs"),
+        _priced(F.col("price")).alias("priced"),
+        _money(F.col("price")).alias("revenue"),
     )
+    return LiveTable(pairs, ("product_id",), ("pairs", "priced", "revenue"))
 
 
 def product_revenue_view(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "product_id", _revenue().alias("total_revenue"), F.col("pairs").alias("items_sold")
-    )
+    return totals.select("product_id", _revenue().alias("total_revenue"),
+                         F.col("pairs").alias("items_sold"))
 
 
 # -- daily revenue in one-day event-time windows
 
-def daily_revenue_totals(orders: DataFrame, items: DataFrame,
-                         period: Period | None = None) -> DataFrame:
-    """Streaming aggregate per one-day window of purchase time."""
-    kept = orders.where(is_revenue_order() & as_period(period).contains(PURCHASED)).withColumn(
-        "purchase_time", F.date_format(PURCHASED, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+def daily_revenue_live(orders: DataFrame, items: DataFrame,
+                       period: Period | None = None) -> LiveTable:
+    """Orders, item rows and revenue per one-day window of purchase time.
+
+    Two branches share one query: the pairs give item rows and revenue; the
+    same join over orders and items each deduplicated on ``order_id`` gives one
+    row per order that has an item, which counts distinct orders exactly.
+    """
+    kept = orders.where(is_revenue_order() & as_period(period).contains(PURCHASED))
+    pairs = items.select("order_id", "price").join(
+        kept.select("order_id", PURCHASED), on="order_id"
+    ).select(
+        PURCHASED,
+        F.lit(0).cast("long").alias("orders"),
+        F.lit(1).cast("long").alias("pairs"),
+        _priced(F.col("price")).alias("priced"),
+        _money(F.col("price")).alias("revenue"),
     )
-    changes = paired_changes(kept, items, attrs=[("purchase_time", _S)], keys=[])
-    return (
-        changes.withColumn("event_time", F.col("purchase_time").cast("timestamp_ntz"))
-        .groupBy(F.window("event_time", "1 day").alias("day"))
-        .agg(
-            F.sum("first_pair").alias("orders"),
-            F.sum("pairs").alias("pairs"),
-            F.sum("priced_pairs").alias("priced_pairs"),
-            F.sum("cents").alias("cents"),
-        )
+    firsts = items.select("order_id").dropDuplicates(["order_id"]).join(
+        kept.select("order_id", PURCHASED).dropDuplicates(["order_id"]), on="order_id"
+    ).select(
+        PURCHASED,
+        F.lit(1).cast("long").alias("orders"),
+        F.lit(0).cast("long").alias("pairs"),
+        F.lit(0).cast("long").alias("priced"),
+        F.lit(0).cast(MONEY_SUM).alias("revenue"),
     )
 
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", F.window(PURCHASED, "1 day"))
+
+    return LiveTable(pairs.unionByName(firsts), ("day",), ("orders", "pairs", "priced", "revenue"),
+                     by_day)
+
 
 def daily_revenue_view(totals: DataFrame) -> DataFrame:
     return totals.select(
         F.to_date(F.col("day.start")).alias("purchase_date"),
-        F.col("orders").cast("long").alias("orders"),
+        "orders",
         F.col("pairs").alias("item_rows"),
         _revenue().alias("revenue"),
     )
@@ -95,9 +191,9 @@ def daily_revenue_view(totals: DataFrame) -> DataFrame:
 
 # -- route lateness
 
-def route_lateness_totals(orders: DataFrame, items: DataFrame, customers: DataFrame,
-                          sellers: DataFrame, period: Period | None = None) -> DataFrame:
-    """Streaming aggregate per route of the sums the lateness measures need.
+def route_lateness_live(orders: DataFrame, items: DataFrame, customers: DataFrame,
+                        sellers: DataFrame, period: Period | None = None) -> LiveTable:
+    """Sums behind the lateness measures per seller-state to customer-state route.
 
     ``customers`` and ``sellers`` are tables joined to the streams as they pass.
     """
@@ -108,54 +204,20 @@ def route_lateness_totals(orders: DataFrame, items: DataFrame, customers: DataFr
               on="customer_id")
         .select("order_id", "destination", days_late().alias("days"), is_late().alias("late"))
     )
-    shipped = items.join(
+    shipped = items.select("order_id", "seller_id").join(
         sellers.select("seller_id", F.col("seller_state").alias("origin")), on="seller_id"
-    ).select("order_id", "origin", F.lit(None).cast("double").alias("price"))
-    changes = paired_changes(
-        kept, shipped,
-        attrs=[("destination", _S), ("days", T.IntegerType()), ("late", T.BooleanType())],
-        keys=[("origin", _S)],
     )
-    dated = F.when(F.col("days").isNotNull(), F.col("pairs")).otherwise(F.lit(0))
-    return changes.groupBy("origin", "destination").agg(
-        F.sum("pairs").alias("rows"),
-        F.sum(dated).alias("dated_rows"),
-        F.sum(F.col("pairs") * F.col("days")).alias("days_sum"),
-        F.sum(F.when(F.col("late"), F.col("pairs")).otherwise(F.lit(0))).alias("late_rows"),
+    pairs = shipped.join(kept, on="order_id").select(
+        "origin",
+        "destination",
+        F.lit(1).cast("long").alias("rows"),
+        _priced(F.col("days")).alias("dated_rows"),
+        F.col("days").cast("long").alias("days_sum"),
+        F.when(F.col("late"), 1).otherwise(0).cast("long").alias("late_rows"),
     )
+    return LiveTable(pairs, ("origin", "destination"),
+                     ("rows", "dated_rows", "days_sum", "late_rows"))
 
 
 def route_lateness_view(totals: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     return lateness_measures(totals, ["origin", "destination"], min_rows)
-
-
-# -- result tables
-
-def start_result_table(totals: DataFrame, result_dir: str, checkpoint_dir: str,
-                       query_name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Run ``totals`` and keep its complete, current state under ``result_dir``."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(batch, f"{result_dir}/{VERSION_PREFIX}{batch_id:012d}")
-
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def read_result_table(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The newest finished version of a result table."""
-    versions = sorted(
-        name for name in list_entries(spark, result_dir) if name.startswith(VERSION_PREFIX)
-    )
-    for name in reversed(versions):
-        if "_SUCCESS" in list_entries(spark, f"{result_dir}/{name}"):
-            return spark.read.parquet(f"{result_dir}/{name}")
-    raise FileNotFoundError(f"no finished version under {result_dir}")

@@ -47,7 +47,7 @@ def _run(spark, build, stop_after: int):
             spark.readStream.schema(typed_schema(n)).option("maxFilesPerTrigger", 1)
             .parquet(f"{work}/{n}/*") for n in ("shop_orders", "order_items")
         ]
-        q = live.start_result_table(build(*streams), result, checkpoint)
+        q = build(*streams).start(result, checkpoint)
         q.processAllAvailable()
         q.stop()
 
@@ -66,13 +66,13 @@ def _tables(spark):
 
 
 def test_product_revenue_stream(spark):
-    got = live.product_revenue_view(_run(spark, live.product_revenue_totals, 2))
+    got = live.product_revenue_view(_run(spark, live.product_revenue_live, 2))
     expected = abc.product_revenue(_tables(spark))
     assert_same_rows(got.toPandas(), expected.toPandas())
 
 
 def test_daily_revenue_stream(spark):
-    got = live.daily_revenue_view(_run(spark, live.daily_revenue_totals, 3))
+    got = live.daily_revenue_view(_run(spark, live.daily_revenue_live, 3))
     expected = revenue.daily_revenue(_tables(spark))
     assert_same_rows(got.toPandas(), expected.toPandas())
 
@@ -80,7 +80,7 @@ def test_daily_revenue_stream(spark):
 def test_route_lateness_stream(spark):
     customers = spark.createDataFrame(CUSTOMERS, typed_schema("customers"))
     sellers = spark.createDataFrame(SELLERS, typed_schema("sellers"))
-    totals = _run(spark, lambda o, i: live.route_lateness_totals(o, i, customers, sellers), 1)
+    totals = _run(spark, lambda o, i: live.route_lateness_live(o, i, customers, sellers), 1)
     got = live.route_lateness_view(totals, min_rows=1)
     expected = delivery.delivery_route_performance(_tables(spark), min_rows=1)
     assert_same_rows(got.toPandas(), expected.toPandas())
