@@ -77,10 +77,10 @@ def test_late_model_ranks_better_than_chance(scores):
 
 def test_late_model_trains_only_before_the_cutoff(spark, sf001):
     ds = Dataset(spark, sf001)
-    model = models.late_delivery_model(ds, cutoff="2018-06-01")
+    training = models.late_delivery_training_set(ds, cutoff="2018-06-01")
     eligible = models.eligible_deliveries(ds).where(F.col("order_purchase_timestamp") < "2018-06-01")
-    trained_on = model.stages[-1].summary.predictions
-    assert trained_on.count() == eligible.count() > 0
+    assert training.count() == eligible.count() > 0
+    assert training.join(eligible.select("order_id"), "order_id", "left_anti").count() == 0
 
 
 def test_rfm_segments_cover_everyone_and_repeat(spark, sf001):
