@@ -8,6 +8,7 @@ so only the columns a plan needs are read and filters reach the scan.
 from __future__ import annotations
 
 import os
+import shutil
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,22 @@ def list_entries(spark: SparkSession, root: str) -> list[str]:
     return os.listdir(local)
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run.
+
+    Only for such folders (superseded versions of a live result table); never
+    for paths that come from arguments, settings or the data.
+    """
+    jvm = getattr(spark, "_jvm", None) or getattr(spark.sparkContext, "_jvm", None)
+    if jvm is not None:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        return
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isdir(local):
+        shutil.rmtree(local)
+
+
 class Dataset:
     """The marketplace tables stored under one folder."""
 

@@ -37,7 +37,7 @@ from marketlens.functions.orders import (
 )
 from marketlens.functions.period import Period, as_period
 from marketlens.plans.delivery import DEFAULT_MIN_ROWS, lateness_measures
-from marketlens.sources.dataset import list_entries
+from marketlens.sources.dataset import list_entries, remove_path
 from marketlens.sources.io import write_parquet
 
 VERSION_PREFIX = "version="
@@ -57,9 +57,17 @@ class LiveTable:
               trigger: dict | None = None) -> StreamingQuery:
         """Run the stream, keeping the summed result current under ``result_dir``."""
 
+        written: list[int] = []
+
         def publish(batch: DataFrame, batch_id: int) -> None:
             rows = self.prepare(batch) if self.prepare else batch
             merge_batch(rows, batch_id, result_dir, self.keys, self.sums)
+            written.append(batch_id)
+            # A replay of this batch would start from the version before it, so
+            # keep that one; older versions written by this run are dropped.
+            for old in [n for n in written if n < batch_id - 1]:
+                remove_path(batch.sparkSession, version_path(result_dir, old))
+                written.remove(old)
 
         writer = (
             self.pairs.writeStream.outputMode("append")
@@ -73,6 +81,10 @@ class LiveTable:
         return writer.start()
 
 
+def version_path(result_dir: str, batch_id: int) -> str:
+    return f"{result_dir}/{VERSION_PREFIX}{batch_id:012d}"
+
+
 def _versions(spark: SparkSession, result_dir: str) -> list[tuple[int, str]]:
     try:
         names = list_entries(spark, result_dir)
@@ -97,7 +109,7 @@ def merge_batch(rows: DataFrame, batch_id: int, result_dir: str, keys: Sequence[
     if earlier:
         previous = spark.read.parquet(earlier[-1])
         merged = previous.unionByName(merged).groupBy(*keys).agg(*summed)
-    write_parquet(merged, f"{result_dir}/{VERSION_PREFIX}{batch_id:012d}")
+    write_parquet(merged, version_path(result_dir, batch_id))
 
 
 def read_result_table(spark: SparkSession, result_dir: str) -> DataFrame:

@@ -84,3 +84,24 @@ def test_route_lateness_stream(spark):
     got = live.route_lateness_view(totals, min_rows=1)
     expected = delivery.delivery_route_performance(_tables(spark), min_rows=1)
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_result_table_keeps_only_recent_versions(spark):
+    import os
+
+    work = tempfile.mkdtemp(prefix="marketlens-stream-")
+    for k, rows in enumerate(ORDER_BATCHES):
+        spark.createDataFrame(rows, typed_schema("shop_orders")).coalesce(1).write.parquet(
+            f"{work}/shop_orders/{k:03d}")
+    for k, rows in enumerate(ITEM_BATCHES):
+        spark.createDataFrame(rows, typed_schema("order_items")).coalesce(1).write.parquet(
+            f"{work}/order_items/{k:03d}")
+    streams = [spark.readStream.schema(typed_schema(n)).option("maxFilesPerTrigger", 1)
+               .parquet(f"{work}/{n}/*") for n in ("shop_orders", "order_items")]
+    query = live.product_revenue_live(*streams).start(f"{work}/result", f"{work}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    versions = sorted(v for v in os.listdir(f"{work}/result") if v.startswith("version="))
+    assert len(versions) == 2
+    got = live.product_revenue_view(live.read_result_table(spark, f"{work}/result"))
+    assert_same_rows(got.toPandas(), abc.product_revenue(_tables(spark)).toPandas())
