@@ -163,3 +163,9 @@ def test_catalog_dataset_gives_the_same_results(spark, sf001):
         assert build(catalog).exceptAll(build(folder)).count() == 0
         assert build(folder).exceptAll(build(catalog)).count() == 0
     assert quality.verdict(quality.validate_dataset(catalog)) is False  # future purchase times
+
+
+def test_no_purchase_times_fails_the_timestamp_check(spark):
+    tables = shop(spark, orders=[order("o1", "c1", "delivered", None)])
+    row = quality.check_timestamp_range(tables, as_of=dt.datetime(2020, 1, 1)).first()
+    assert row["min_purchase"] is None and row["max_purchase"] is None and row["passed"] is False
