@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketlens.sources.catalog import CatalogDataset
 from marketlens.sources.dataset import Dataset
 from marketlens.sources.schemas import EXPECTED_TABLES
 
@@ -85,6 +86,50 @@ def load_order_tables(dataset: Dataset, out_root: str,
     return loaded, counts
 
 
+# Join key each table is bucketed on when loaded into a catalog database.
+BUCKET_KEYS = {
+    "shop_orders": "order_id",
+    "order_items": "order_id",
+    "order_payments": "order_id",
+    "order_reviews": "order_id",
+    "customers": "customer_id",
+}
+
+
+def load_order_tables_to_catalog(dataset, database: str, buckets: int = 512,
+                                 names: tuple[str, ...] = EXPECTED_TABLES
+                                 ) -> tuple[CatalogDataset, DataFrame]:
+    """Load the tables into a catalog database, bucketed on their join keys.
+
+    Orders, items, payments and reviews are bucketed and sorted on
+    ``order_id`` with the same bucket count, customers on ``customer_id``.
+    Analyses over the returned ``CatalogDataset`` then join orders with items
+    or payments bucket by bucket, without shuffling either side, which is what
+    repeated runs over very large tables most need.  Pick ``buckets`` so one
+    bucket of the largest table fits a task comfortably.  A rerun replaces the
+    tables; a missing table is an error.
+    """
+    for name in names:
+        if not dataset.has(name):
+            raise FileNotFoundError(f"table {name!r} is missing from {dataset.root}")
+    spark = dataset.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in names:
+        writer = dataset.table(name).write.mode("overwrite").format("parquet")
+        key = BUCKET_KEYS.get(name)
+        if key:
+            writer = writer.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(f"{database}.{name}")
+    loaded = CatalogDataset(spark, database)
+    counts = None
+    for name in names:
+        part = spark.table(f"{database}.{name}").groupBy().count().selectExpr(
+            f"'{name}' AS table_name", "count AS rows_loaded"
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    return loaded, counts
+
+
 # ---------------------------------------------------------------- the same results in plain SQL
 
 SCAN_ORDERS_SQL = """

@@ -26,6 +26,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="marketlens-warehouse-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

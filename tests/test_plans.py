@@ -59,3 +59,26 @@ def test_leaderboard_ranks_only_the_kept_rows(spark, sf001):
     tree = plan.split("\n\n", 1)[0]
     # The rank window sits above the top-k cut, so it sees at most k rows.
     assert tree.index("Window") < tree.index("TakeOrderedAndProject")
+
+
+def test_bucketed_catalog_joins_orders_without_shuffling_them(spark, sf001):
+    from marketlens.sources.io import load_order_tables_to_catalog
+
+    folder = Dataset(spark, sf001)
+    catalog, counts = load_order_tables_to_catalog(folder, "shop_bucketed", buckets=8)
+    assert {r["table_name"]: r["rows_loaded"] for r in counts.collect()}["order_items"] == \
+        folder.stored("order_items").count()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        from_catalog = abc.product_revenue(catalog)
+        from_folder = abc.product_revenue(folder)
+        shuffles = {name: plan_text(df).split("\n\n", 1)[0].count("Exchange")
+                    for name, df in (("catalog", from_catalog), ("folder", from_folder))}
+        assert shuffles["catalog"] < shuffles["folder"]
+        assert from_catalog.exceptAll(from_folder).count() == 0
+        assert from_folder.exceptAll(from_catalog).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
