@@ -66,6 +66,9 @@ class Dataset:
         self.root = root.rstrip("/")
         # True for tables written by this library, whose money is already decimal.
         self.money_as_decimal = money_as_decimal
+        # One read per table: a plan that uses a table several times lists its
+        # files once, which matters on object stores with many part files.
+        self._reads: dict[str, DataFrame] = {}
 
     @cached_property
     def table_names(self) -> tuple[str, ...]:
@@ -85,8 +88,10 @@ class Dataset:
         """The table with its declared stored types; extra columns ignored."""
         if not self.has(name):
             raise MissingTableError(f"table {name!r} is missing from {self.root}")
-        schema = typed_schema(name) if self.money_as_decimal else STORED[name]
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        if name not in self._reads:
+            schema = typed_schema(name) if self.money_as_decimal else STORED[name]
+            self._reads[name] = self.spark.read.schema(schema).parquet(self.path(name))
+        return self._reads[name]
 
     def table(self, name: str) -> DataFrame:
         """The table as the analyses use it: declared types, money as decimal."""
