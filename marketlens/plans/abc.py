@@ -150,6 +150,23 @@ def seller_abc_classification(tables, period: Period | None = None,
     return pareto_tiers(value, "total_product_value", (), tier_a, tier_b)
 
 
+def seller_abc_by_state(tables, period: Period | None = None,
+                        tier_a: float = DEFAULT_TIER_A, tier_b: float = DEFAULT_TIER_B) -> DataFrame:
+    """Sellers tiered by delivered item value within their own state.
+
+    Shows which few sellers carry each region.  The state is the seller's as
+    stored (NULL is a state of its own); the running total is partitioned by
+    state and bucketed, so one dominant state is not one task.
+    """
+    check_cutoffs(tier_a, tier_b)
+    value = seller_value(tables, period).select("seller_id", "total_product_value")
+    states = tables.sellers().groupBy("seller_id").agg(F.min("seller_state").alias("seller_state"))
+    return pareto_tiers(value.join(states, on="seller_id"), "total_product_value",
+                        ("seller_state",), tier_a, tier_b).select(
+        "seller_state", "seller_id", "total_product_value", "pct_of_total", "abc_tier"
+    )
+
+
 def customer_abc_classification(tables, period: Period | None = None,
                                 tier_a: float = DEFAULT_TIER_A,
                                 tier_b: float = DEFAULT_TIER_B) -> DataFrame:
@@ -262,6 +279,18 @@ SELLER_ABC_CLASSIFICATION_SQL = tiers_sql(
     "seller_id", "total_product_value",
 )
 
+SELLER_ABC_BY_STATE_SQL = tiers_sql(
+    f"""(
+    SELECT s.seller_state, s.seller_id, SUM(CAST(i.price AS DECIMAL(18,2))) AS total_product_value
+    FROM sellers s
+    JOIN order_items i ON s.seller_id = i.seller_id
+    JOIN shop_orders o ON i.order_id = o.order_id
+    WHERE {delivered_sql()} AND {period_sql()}
+    GROUP BY s.seller_state, s.seller_id
+) value""",
+    "seller_id", "total_product_value", partition="seller_state",
+)
+
 CUSTOMER_ABC_CLASSIFICATION_SQL = tiers_sql(
     f"""(
     SELECT c.customer_unique_id, SUM(CAST(p.payment_value AS DECIMAL(18,2))) AS total_spent

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.orders import DELIVERED_AT, ESTIMATED, days_late
+from marketlens.functions.orders import DELIVERED_AT, ESTIMATED, days_late, is_late
 from marketlens.functions.period import Period
 from marketlens.plans import facts
 from marketlens.plans.abc import REVENUE_TYPE, product_revenue
@@ -58,6 +58,50 @@ def review_score_by_delay(tables, period: Period | None = None) -> DataFrame:
     )
 
 
+def review_score_by_route(tables, period: Period | None = None,
+                          min_orders: int = 21) -> DataFrame:
+    """Per seller-state to customer-state route: delivered orders, their
+    reviews, the mean review score and the share of orders delivered late.
+
+    Counts orders, not items: an order is on a route when one of its items is
+    shipped from that state.  Reviews are summed per order before any join.
+    Items meet sellers before being reduced to (order, origin) pairs; a seller
+    holding a large share of items is split there by adaptive execution's
+    skew-join handling, since the sellers side has one row per key.  Routes
+    need at least ``min_orders`` reviewed orders.
+    """
+    orders = facts.completed_deliveries(tables, period).where(F.col(ESTIMATED).isNotNull())
+    reviews = tables.table("order_reviews").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_reviews"), F.sum("review_score").alias("_score")
+    )
+    origins = (
+        tables.items().select("order_id", "seller_id")
+        .join(tables.sellers().select("seller_id", F.col("seller_state").alias("origin")),
+              on="seller_id")
+        .select("order_id", "origin").distinct()
+    )
+    destinations = tables.customers().groupBy("customer_id").agg(
+        F.min("customer_state").alias("destination")
+    )
+    per_order = (
+        orders.dropDuplicates(["order_id"])
+        .select("order_id", "customer_id", is_late().alias("_late"))
+        .join(reviews, on="order_id")
+        .join(origins, on="order_id")
+        .join(destinations, on="customer_id")
+    )
+    return (
+        per_order.groupBy("origin", "destination")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("_reviews").alias("reviews"),
+            (F.sum("_score") / F.sum("_reviews")).alias("avg_review_score"),
+            (F.count_if("_late") / F.count(F.lit(1))).alias("late_share"),
+        )
+        .where(F.col("orders") >= min_orders)
+    )
+
+
 def category_revenue(tables, period: Period | None = None) -> DataFrame:
     """Revenue per product category, with its English name where one exists.
 
@@ -120,3 +164,26 @@ LEFT JOIN product_category_name_translation t ON p.product_category_name = t.pro
 WHERE {revenue_status_sql()} AND {period_sql()}
 GROUP BY p.product_category_name, t.product_category_name_english
 """
+
+REVIEW_SCORE_BY_ROUTE_SQL = f"""
+WITH o AS (
+    SELECT DISTINCT o.order_id, o.customer_id,
+           o.order_delivered_customer_date > o.order_estimated_delivery_date AS late
+    FROM shop_orders o
+    WHERE {delivered_sql()} AND o.order_delivered_customer_date IS NOT NULL
+      AND o.order_estimated_delivery_date IS NOT NULL AND {period_sql()}
+), r AS (
+    SELECT order_id, COUNT(*) AS reviews, SUM(review_score) AS score FROM order_reviews GROUP BY order_id
+), origins AS (
+    SELECT DISTINCT i.order_id, s.seller_state AS origin
+    FROM order_items i JOIN sellers s ON i.seller_id = s.seller_id
+), destinations AS (
+    SELECT customer_id, MIN(customer_state) AS destination FROM customers GROUP BY customer_id
+)
+SELECT origin, destination, COUNT(*) AS orders, SUM(reviews) AS reviews,
+       SUM(score) / SUM(reviews) AS avg_review_score,
+       COUNT(CASE WHEN late THEN 1 END) / COUNT(*) AS late_share
+FROM o JOIN r USING (order_id) JOIN origins USING (order_id) JOIN destinations USING (customer_id)
+GROUP BY origin, destination
+HAVING COUNT(*) >= 21
+"""

@@ -279,3 +279,11 @@ def window_rank_by_volume(spark: SparkSession, path: str) -> DataFrame:
     """The seller leaderboard cut at ten, where ranks by volume taken before the
     cut show gaps."""
     return leaderboards.best_sellers(_ds(spark, path), DEFAULT_PERIOD, limit=10)
+
+
+def seller_abc_by_state(spark: SparkSession, path: str) -> DataFrame:
+    return abc.seller_abc_by_state(_ds(spark, path), DEFAULT_PERIOD)
+
+
+def review_score_by_route(spark: SparkSession, path: str) -> DataFrame:
+    return insights.review_score_by_route(_ds(spark, path), DEFAULT_PERIOD)

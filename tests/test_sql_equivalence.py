@@ -60,6 +60,8 @@ CASES = {
     "revenue_by_status": (reports.revenue_by_status, revenue.REVENUE_BY_STATUS_SQL),
     "review_score_by_delay": (reports.review_score_by_delay, insights.REVIEW_SCORE_BY_DELAY_SQL),
     "category_revenue": (reports.category_revenue, insights.CATEGORY_REVENUE_SQL),
+    "seller_abc_by_state": (reports.seller_abc_by_state, abc.SELLER_ABC_BY_STATE_SQL),
+    "review_score_by_route": (reports.review_score_by_route, insights.REVIEW_SCORE_BY_ROUTE_SQL),
     "filter_revenue_orders": (reports.filter_revenue_orders, facts.REVENUE_ORDERS_SQL),
     "filter_delivered_orders": (reports.filter_delivered_orders, facts.DELIVERED_ORDERS_SQL),
     "filter_has_delivery_date": (reports.filter_has_delivery_date, facts.COMPLETED_DELIVERIES_SQL),
