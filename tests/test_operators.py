@@ -57,3 +57,21 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = cumulative_total(df.coalesce(1), "v", out="cum").select("key", "cum").collect()
     many = cumulative_total(df.repartition(13), "v", out="cum").select("key", "cum").collect()
     assert sorted(one) == sorted(many)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+@pytest.mark.parametrize("k", [1, 7, 500])
+def test_top_k_rank_equals_plain_rank_cut(spark, seed, k):
+    from marketlens.operators.ranking import top_k_dense_rank
+
+    df = spark.createDataFrame(_rows(seed, 300), "key string, grp string, v decimal(20,2)")
+    plain = Window.orderBy(F.desc_nulls_last("v"))
+    expected = (
+        df.withColumn("rank", F.dense_rank().over(plain))
+        .orderBy(F.desc_nulls_last("v"), F.asc_nulls_last("key"))
+        .limit(k)
+        .select("key", "v", "rank")
+        .collect()
+    )
+    got = top_k_dense_rank(df, "v", "key", k, "rank").select("key", "v", "rank").collect()
+    assert sorted(got) == sorted(expected)
