@@ -9,9 +9,11 @@ longer text needs only the new bytes, and an edit only the bytes near it.
 from __future__ import annotations
 
 import base64
+import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ SPLIT = regex.compile(
     r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# The same for texts of ASCII characters only, in the faster library.
+SPLIT_ASCII = re.compile(
+    r" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
 LOOKAHEAD = 2  # characters after a piece that its end may depend on
 CACHED = 500_000
 LIST_TOKENS = 1 << 22
@@ -46,13 +52,15 @@ class PieceIds(dict):
             self.clear()
         ids = self._before.get(piece)
         if ids is None:
-            ids = np.array(self.encode(piece), np.int32).tobytes()
+            ids = array("i", self.encode(piece)).tobytes()
         self[piece] = ids
         return ids
 
     def of(self, text: str | None) -> bytes:
         """Ids of a whole text."""
-        return b"".join(map(self.__getitem__, SPLIT.findall(text or "")))
+        text = text or ""
+        pieces = (SPLIT_ASCII if text.isascii() else SPLIT).findall(text)
+        return b"".join(map(self.__getitem__, pieces))
 
 
 class Vocabulary:
@@ -61,12 +69,15 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.pieces = PieceIds(lambda piece: self.encode_piece(piece.encode()))
-        # The rank of each token, and -1 for what tokens only end in.
-        self._endings = {token[i:]: -1 for token in ranks for i in range(1, len(token))} | ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._edges: dict[int, tuple | None] = {}
         self._known: dict[tuple, bool] = {}
 
+    @cached_property
+    def _endings(self) -> dict[bytes, int]:
+        """The rank of each token, and -1 for what tokens only end in."""
+        return {token[i:]: -1 for token in self.ranks for i in range(1, len(token))} | self.ranks
+
     def encode_piece(self, data: bytes) -> list[int]:
         whole = self.ranks.get(data)
         return [whole] if whole is not None else tokens_of(self, data, self.last_tokens(data))
@@ -74,22 +85,24 @@ class Vocabulary:
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """Last token of every prefix; ``known`` has those of the first prefixes."""
         last = known or []
+        endings, pairs = self._endings, self._known
         for end in range(len(last) + 1, len(data) + 1):
-            found, start = [], end
-            while start:
-                start -= 1
-                token = self._endings.get(data[start:end])
-                if token is None:
-                    break
+            found, start = [], end - 1
+            token = endings[data[start:end]]
+            while token is not None:
                 if token >= 0:
                     found.append((last[start - 1] if start else None, token))
-            for pair in reversed(found):
-                follows = self._known.get(pair)
-                if follows is None:
-                    if len(self._known) >= CACHED:
-                        self._known.clear()
-                    follows = self._known[pair] = self._follows(*pair)
-                if follows:
+                if not start:
+                    break
+                start -= 1
+                token = endings.get(data[start:end])
+            while found:
+                pair = found.pop()
+                if pair not in pairs:
+                    if len(pairs) >= CACHED:
+                        pairs.clear()
+                    pairs[pair] = self._follows(*pair)
+                if pairs[pair]:
                     last.append(pair[1])
                     break
         return last

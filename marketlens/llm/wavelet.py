@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketlens.llm.bpe import PieceIds
 
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 20
 STEP = 512  # bits between two entries of the running count
 
 FORMAT = (
@@ -49,14 +49,14 @@ class WaveletMatrix:
         values = values.astype(np.uint16 if bits <= 16 else np.uint32)
         zeros, planes, ones = [], [], []
         for level in range(bits - 1, -1, -1):
-            bit = (values & values.dtype.type(1 << level)).astype(bool)
+            bit = (values & values.dtype.type(1 << level)) != 0
             plane = np.packbits(bit, bitorder="little")
             planes.append(plane.tobytes())
             steps = np.pad(plane, (0, -len(plane) % (STEP // 8))).view(np.uint64).reshape(-1, STEP // 64)
             counts = np.cumsum(np.bitwise_count(steps).sum(axis=1, dtype=np.uint32), dtype=np.uint32)
             ones.append(np.concatenate([np.zeros(1, np.uint32), counts]).astype("<u4").tobytes())
-            low = values[~bit]
-            values = np.concatenate([low, values[bit]])
+            low = np.compress(~bit, values)
+            values = np.concatenate([low, np.compress(bit, values)])
             zeros.append(len(low))
         return cls(len(values), zeros, planes, ones)
 
@@ -64,7 +64,7 @@ class WaveletMatrix:
         """All values in order, from the lowest plane up."""
         values = np.zeros(self.n, np.uint16 if len(self.zeros) <= 16 else np.uint32)
         for level, (zeros, plane) in enumerate(zip(self.zeros[::-1], self.planes[::-1], strict=True)):
-            bit = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.n, bitorder="little").astype(bool)
+            bit = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.n, bitorder="little").view(bool)
             above = np.empty_like(values)
             above[~bit] = values[:zeros]
             above[bit] = values[zeros:] | values.dtype.type(1 << level)
