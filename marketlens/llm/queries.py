@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, exact, mixing, quality, secrets, similar, toxicity, urls, wavelet
+from marketlens.llm import bpe, exact, mixing, passages, quality, secrets, similar, toxicity, urls, wavelet
 from marketlens.session import new_work_dir, reliable_checkpoint
 
 MOST_REPEATS = 2.0
@@ -44,10 +45,11 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts per kind, all spans, and a digest of them."""
     found = secrets.find_secrets(_documents(spark, folder))
-    counts = [
-        F.size(F.filter("spans", lambda s, k=rule.kind: s["kind"] == k)).cast("long").alias(f"n_{rule.kind}")
-        for rule in secrets.SECRET_RULES
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(rule.kind) for rule in secrets.SECRET_RULES]
     spans = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
@@ -99,3 +101,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document, and its number of links."""
     return similar.near_duplicates(_documents(spark, folder))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier document has."""
+    return passages.remove_repeated_passages(_documents(spark, folder), measures={
+        "kept_sha256": lambda kept: hashlib.sha256(kept).hexdigest(),
+    })
