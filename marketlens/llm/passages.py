@@ -16,12 +16,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.words import Texts, mix, texts
+from marketlens.llm.words import BLOCK_BYTES, Texts, mix, texts
 from marketlens.session import reliable_checkpoint
 
 LENGTH = 50
 SHORT = 16
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 HELD_BYTES = 24_000_000
 CHECKED = 1 << 16
 
@@ -99,24 +99,29 @@ def _repeats(shard: pa.Table) -> pa.Table:
         for name, kind in (("ids", np.int64), ("starts", np.int64), ("runs", np.int64), ("data", np.uint8))
     )
     places = np.cumsum(runs + LENGTH - 1) - (runs + LENGTH - 1)
-    order = np.argsort(ids, kind="stable")  # so that of equal runs the earliest document's is first
-    ids, starts, runs, places = ids[order], starts[order], runs[order], places[order]
-    block = Texts(0, np.array([0, len(data)]), data)
     at = _indices(places, runs)
-    keys = block.hashes(at, at + LENGTH)
-    order = np.argsort(keys, kind="stable")
+    owner = np.repeat(np.arange(len(ids), dtype=np.int32), runs)
+    keys = np.empty(len(at), np.uint64)
+    cuts = [0, *np.flatnonzero(np.diff(places // BLOCK_BYTES)) + 1, len(places)]
+    windows = np.append(0, np.cumsum(runs))
+    for a, b in zip(cuts, cuts[1:]):  # hashing needs several times the memory of its text
+        low, high = places[a], places[b] if b < len(places) else len(data)
+        w = slice(windows[a], windows[b])
+        keys[w] = Texts(0, np.array([0, high - low]), data[low:high]).hashes(at[w] - low, at[w] - low + LENGTH)
+    order = np.argsort(keys)
+    keys, documents = keys[order], ids[owner[order]]
     new = np.ones(len(keys), dtype=bool)
-    new[1:] = keys[order][1:] != keys[order][:-1]
-    leader = np.empty(len(keys), np.int64)
-    leader[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-    owner = np.repeat(np.arange(len(ids)), runs)
-    again = np.flatnonzero(ids[owner] > ids[owner[leader]])
+    new[1:] = keys[1:] != keys[:-1]
+    first = np.flatnonzero(new)
+    group = np.cumsum(new) - 1
+    later = np.flatnonzero(documents > np.minimum.reduceat(documents, first)[group])
+    again, model = order[later], order[first[group[later]]]
     span = np.arange(LENGTH)
     same = [
-        (data[at[part][:, None] + span] == data[at[leader[part]][:, None] + span]).all(axis=1)
-        for part in np.array_split(again, len(again) // CHECKED + 1)
+        (data[at[again[part]][:, None] + span] == data[at[model[part]][:, None] + span]).all(axis=1)
+        for part in np.array_split(np.arange(len(again)), len(again) // CHECKED + 1)
     ]
-    again = again[np.concatenate(same)]
+    again = np.sort(again[np.concatenate(same)])
     piece = owner[again]
     place = starts[piece] + at[again] - places[piece]
     joined = np.ones(len(again), dtype=bool)
