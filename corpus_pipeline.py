@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm import bpe, exact, mixing, quality, similar
+from marketlens.llm.components import rows_without_ids
 from marketlens.llm.queries import MOST_REPEATS, tokenizer_file, words_in
-from marketlens.session import new_work_dir
+from marketlens.session import new_work_dir, reliable_checkpoint
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,13 +24,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     dropped = exact.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return rows_without_ids(docs, reliable_checkpoint(dropped), "doc_id").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
     dropped = similar.near_duplicates(docs).where("class_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return rows_without_ids(docs, reliable_checkpoint(dropped), "doc_id").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

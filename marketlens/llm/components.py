@@ -10,18 +10,32 @@ from marketlens.session import reliable_checkpoint
 MARKS = 1 << 20
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """Rows whose ``id_col`` occurs in ``ids``, joined with the columns of ``ids``.
+def _near_and_far(rows: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose id may be among ``ids``, and rows whose id is not.
 
-    Wide rows are thinned out before they are shuffled: the ids' hash values, at most
-    ``MARKS`` different ones, are broadcast, and only rows that hit one go on to the join.
+    The ids' hash values, at most ``MARKS`` different ones, are broadcast, so wide rows that
+    need no join are told apart where they are read.
     """
     mark = F.pmod(F.xxhash64(id_col), F.lit(MARKS))
-    marks = ids.select(mark.alias("mark")).distinct()
-    near = rows.withColumn("_mark", mark).join(
-        F.broadcast(marks), F.col("_mark") == F.col("mark"), "left_semi"
-    )
-    return near.drop("_mark").join(ids, id_col)
+    marks = F.broadcast(ids.select(mark.alias("_mark")).distinct())
+    return tuple(rows.join(marks, mark == F.col("_mark"), how) for how in ("left_semi", "left_anti"))
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Rows whose ``id_col`` occurs in ``ids``, with the columns of ``ids``."""
+    return _near_and_far(rows, ids, id_col)[0].join(ids, id_col)
+
+
+def all_rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """All rows, with the columns of ``ids`` where ``id_col`` occurs there and NULL elsewhere."""
+    near, far = _near_and_far(rows, ids, id_col)
+    return near.join(ids, id_col, "left").unionByName(far, allowMissingColumns=True)
+
+
+def rows_without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Rows whose ``id_col`` does not occur in ``ids``."""
+    near, far = _near_and_far(rows, ids, id_col)
+    return near.join(ids, id_col, "left_anti").unionByName(far)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

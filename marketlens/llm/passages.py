@@ -16,11 +16,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.components import all_rows_with_ids
 from marketlens.llm.words import BLOCK_BYTES, Texts, mix, texts
 from marketlens.session import reliable_checkpoint
 
 LENGTH = 50
-SHORT = 16
+SHORT = 12
 SHARD_BYTES = 2_000_000
 HELD_BYTES = 24_000_000
 CHECKED = 1 << 16
@@ -58,7 +59,7 @@ def _deal(shards: int):
     """Rows of one shard's pieces each: their documents, places, numbers of runs, and bytes."""
 
     def rows(held: list[list]) -> pa.RecordBatch:
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=3).compress
         full = [k for k, parts in enumerate(held) if parts]
         columns = [pa.array(full, pa.int32())]
         for i in range(4):
@@ -178,5 +179,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kind = "string" if measures else "binary"
     schema = ", ".join([f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}",
                         *(f"{n} long" for n in names[1:4]), *(f"`{n}` {kind}" for n in results)])
-    joined = docs.select(id_col, text_col).join(spans, F.col(id_col) == F.col("id"), "left")
+    joined = all_rows_with_ids(docs.select(id_col, text_col), spans.withColumnRenamed("id", id_col), id_col)
     return joined.select(id_col, text_col, "spans").mapInArrow(cut, schema)
