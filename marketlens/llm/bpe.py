@@ -31,7 +31,7 @@ SPLIT_ASCII = re.compile(
     r" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 )
 LOOKAHEAD = 2  # characters after a piece that its end may depend on
-CACHED = 300_000
+CACHED = 150_000
 LIST_TOKENS = 1 << 22
 
 

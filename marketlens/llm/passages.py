@@ -21,10 +21,11 @@ from marketlens.llm.words import BLOCK_BYTES, Texts, mix, texts
 from marketlens.session import reliable_checkpoint
 
 LENGTH = 50
-SHORT = 12
+SHORT = 10
 SHARD_BYTES = 2_000_000
 HELD_BYTES = 24_000_000
 CHECKED = 1 << 16
+KINDS = np.int64, np.int32, np.int32, np.uint8  # of ids, starts, runs and text bytes
 
 
 def _indices(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -62,8 +63,11 @@ def _deal(shards: int):
         compress = zstandard.ZstdCompressor(level=3).compress
         full = [k for k, parts in enumerate(held) if parts]
         columns = [pa.array(full, pa.int32())]
-        for i in range(4):
-            columns.append(pa.array([compress(b"".join(p[i] for p in held[k])) for k in full], pa.binary()))
+        for i, kind in enumerate(KINDS):
+            values = (np.concatenate([p[i] for p in held[k]]) for k in full)
+            if i < 2:  # ids and starts mostly grow in small steps
+                values = (np.diff(v, prepend=v.dtype.type(0)) for v in values)
+            columns.append(pa.array([compress(v.astype(kind).tobytes()) for v in values], pa.binary()))
         return pa.record_batch(columns, names=["shard", "ids", "starts", "runs", "data"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +85,7 @@ def _deal(shards: int):
                 columns = ids[block.first + text], first - block.offsets[text], runs.astype(np.int64)
                 for k in np.flatnonzero(np.diff(bounds)):
                     a, b = bounds[k], bounds[k + 1]
-                    held[k].append([*(c[a:b].tobytes() for c in columns), data[places[a] : places[b]].tobytes()])
+                    held[k].append([*(c[a:b].copy() for c in columns), data[places[a] : places[b]].copy()])
                 size += len(data)
                 if size >= HELD_BYTES:
                     yield rows(held)
@@ -95,10 +99,11 @@ def _deal(shards: int):
 def _repeats(shard: pa.Table) -> pa.Table:
     """Stretches of documents in one shard that an earlier document also has."""
     expand = zstandard.ZstdDecompressor().decompress
-    ids, starts, runs, data = (
-        np.frombuffer(b"".join(expand(row.as_py()) for row in shard.column(name)), kind)
-        for name, kind in (("ids", np.int64), ("starts", np.int64), ("runs", np.int64), ("data", np.uint8))
-    )
+    columns = [
+        [np.frombuffer(expand(row.as_py()), kind) for row in shard.column(i + 1)] for i, kind in enumerate(KINDS)
+    ]
+    ids, starts = (np.concatenate([np.cumsum(v, dtype=np.int64) for v in c]) for c in columns[:2])
+    runs, data = np.concatenate(columns[2]).astype(np.int64), np.concatenate(columns[3])
     places = np.cumsum(runs + LENGTH - 1) - (runs + LENGTH - 1)
     at = _indices(places, runs)
     owner = np.repeat(np.arange(len(ids), dtype=np.int32), runs)
