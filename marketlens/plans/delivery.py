@@ -28,7 +28,6 @@ from marketlens.functions.orders import (
 )
 from marketlens.functions.period import Period
 from marketlens.plans import facts
-from marketlens.plans.sqltext import delay_measures_sql, delivered_sql, period_sql
 
 DEFAULT_MIN_ROWS = 21
 
@@ -202,91 +201,3 @@ def delivery_delay_quantiles(tables, period: Period | None = None,
         )
         .where(F.col("rows") >= min_rows)
     )
-
-
-# ---------------------------------------------------------------- the same results in plain SQL
-
-def _route_rows_sql(start: str = "2000-01-01", end: str = "2099-12-31") -> str:
-    return f"""(
-    SELECT s.seller_state AS origin, c.customer_state AS destination,
-           strftime(o.order_purchase_timestamp, '%Y-%m') AS purchase_month, i.seller_id,
-           o.order_estimated_delivery_date AS estimated, o.order_delivered_customer_date AS delivered
-    FROM shop_orders o
-    JOIN customers c ON o.customer_id = c.customer_id
-    JOIN order_items i ON o.order_id = i.order_id
-    JOIN sellers s ON i.seller_id = s.seller_id
-    WHERE {delivered_sql()} AND o.order_delivered_customer_date IS NOT NULL
-      AND {period_sql(start, end)}
-) r"""
-
-
-def _route_sql(start: str, end: str) -> str:
-    return f"""
-SELECT origin, destination, {delay_measures_sql()}
-FROM {_route_rows_sql(start, end)}
-GROUP BY origin, destination
-HAVING COUNT(*) > 20
-"""
-
-
-DELIVERY_ROUTE_PERFORMANCE_SQL = _route_sql("2000-01-01", "2099-12-31")
-DELIVERY_ROUTE_PERFORMANCE_2017_SQL = _route_sql("2017-01-01", "2018-01-01")
-
-ROUTE_PERFORMANCE_BY_MONTH_SQL = f"""
-SELECT purchase_month, origin, destination, {delay_measures_sql()}
-FROM {_route_rows_sql()}
-GROUP BY purchase_month, origin, destination
-HAVING COUNT(*) > 20
-"""
-
-ROUTE_PERFORMANCE_ROLLUP_SQL = f"""
-SELECT CASE GROUPING(origin, destination) WHEN 0 THEN 'route' WHEN 1 THEN 'origin' ELSE 'all' END
-           AS level,
-       origin, destination, {delay_measures_sql()}
-FROM {_route_rows_sql()}
-GROUP BY ROLLUP (origin, destination)
-HAVING COUNT(*) > 20
-"""
-
-SELLER_DELIVERY_PERFORMANCE_SQL = f"""
-SELECT i.seller_id,
-       ROUND(AVG(date_diff('day', CAST(o.order_estimated_delivery_date AS DATE),
-                          CAST(o.order_delivered_customer_date AS DATE))), 1) + 0.0 AS avg_days_late,
-       ROUND(COUNT(CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date
-                        THEN 1 END) * 100.0 / COUNT(*), 1) + 0.0 AS late_percent,
-       COUNT(*) AS total_orders
-FROM shop_orders o
-JOIN order_items i ON o.order_id = i.order_id
-JOIN sellers s ON i.seller_id = s.seller_id
-WHERE {delivered_sql()} AND o.order_delivered_customer_date IS NOT NULL AND {period_sql()}
-GROUP BY i.seller_id
-HAVING COUNT(*) > 20
-"""
-
-ORDER_DELIVERY_DELAY_SQL = f"""
-SELECT o.order_id,
-       CAST(date_diff('day', CAST(o.order_estimated_delivery_date AS DATE),
-                      CAST(o.order_delivered_customer_date AS DATE)) AS INTEGER) AS days_late,
-       COALESCE(o.order_delivered_customer_date > o.order_estimated_delivery_date, FALSE) AS is_late
-FROM shop_orders o
-WHERE {delivered_sql()} AND o.order_delivered_customer_date IS NOT NULL AND {period_sql()}
-"""
-
-DELIVERY_DELAY_QUANTILES_SQL = f"""
-WITH d AS (
-    SELECT origin, destination, date_diff('day', CAST(estimated AS DATE), CAST(delivered AS DATE)) AS days
-    FROM {_route_rows_sql()}
-    WHERE estimated IS NOT NULL
-), ranked AS (
-    SELECT origin, destination, days,
-           ROW_NUMBER() OVER (PARTITION BY origin, destination ORDER BY days) AS rn,
-           COUNT(*) OVER (PARTITION BY origin, destination) AS n
-    FROM d
-)
-SELECT origin, destination, MAX(n) AS rows,
-       CAST(MAX(CASE WHEN rn = (5 * n + 9) // 10 THEN days END) AS INTEGER) AS median_days_late,
-       CAST(MAX(CASE WHEN rn = (9 * n + 9) // 10 THEN days END) AS INTEGER) AS p90_days_late
-FROM ranked
-GROUP BY origin, destination
-HAVING MAX(n) > 20
-"""

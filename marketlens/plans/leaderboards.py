@@ -118,6 +118,16 @@ def seller_rank_by_volume(tables, period: Period | None = None) -> DataFrame:
     return ranked.select("seller_id", "total_orders_filled", "rank_by_volume")
 
 
+def seller_ranks(tables, period: Period | None = None) -> DataFrame:
+    """Every seller with a delivered item, ranked by item value and by distinct orders."""
+    by_volume = dense_rank_desc(seller_value(tables, period), "total_orders_filled",
+                                out="rank_by_volume", materialize=True)
+    ranked = dense_rank_desc(by_volume, "total_product_value", out="rank_by_value", materialize=True)
+    return ranked.select(
+        "seller_id", "total_product_value", "total_orders_filled", "rank_by_value", "rank_by_volume"
+    )
+
+
 def seller_rank_by_value(tables, period: Period | None = None) -> DataFrame:
     """Every seller with a delivered item, densely ranked by delivered item value."""
     value = seller_value(tables, period)
@@ -208,7 +218,7 @@ def _sellers_sql(start: str, end: str) -> str:
     GROUP BY s.seller_id"""
 
 
-def _best_sellers_sql(start: str, end: str, limit: int = 100) -> str:
+def _best_sellers_sql(start: str, end: str, limit: str = "LIMIT 100") -> str:
     return f"""
 SELECT * FROM (
     SELECT seller_id, total_product_value, total_orders_filled,
@@ -217,14 +227,14 @@ SELECT * FROM (
     FROM ({_sellers_sql(start, end)}) sellers_value
 ) ranked
 ORDER BY rank_by_value, seller_id
-LIMIT {limit}
+{limit}
 """
 
 
 BEST_SELLERS_SQL = _best_sellers_sql("2000-01-01", "2099-12-31")
 BEST_SELLERS_2017_SQL = _best_sellers_sql("2017-01-01", "2018-01-01")
 
-TOP_TEN_SELLERS_SQL = _best_sellers_sql("2000-01-01", "2099-12-31", limit=10)
+SELLER_RANKS_SQL = _best_sellers_sql("2000-01-01", "2099-12-31", limit="")
 
 SELLER_RANK_BY_VALUE_SQL = f"""
 SELECT seller_id, total_product_value,

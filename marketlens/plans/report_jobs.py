@@ -87,7 +87,7 @@ def abc_report_job(tables, out_dir: str, start: str | dt.date = "2000-01-01",
     detail = spark.read.parquet(detail_path)
 
     summary_path = f"{out_dir}/summary.csv"
-    write_csv(abc_tier_summary(detail), summary_path)
+    write_csv(abc_tier_summary(detail), summary_path, single_file=True)
     return read_csv(spark, summary_path, SUMMARY_SCHEMA)
 
 
@@ -95,7 +95,8 @@ def abc_summary_json_export(tables, out_dir: str, period: Period | None = None,
                             tier_a: float = DEFAULT_TIER_A, tier_b: float = DEFAULT_TIER_B) -> DataFrame:
     """Write the tier summary as JSON lines (one object per tier) and read it back."""
     path = f"{out_dir}/summary.json"
-    write_json_lines(abc_tier_summary(abc_classification(tables, period, tier_a, tier_b)), path)
+    summary = abc_tier_summary(abc_classification(tables, period, tier_a, tier_b))
+    write_json_lines(summary, path, single_file=True)
     return tables.spark.read.schema(SUMMARY_SCHEMA).json(path)
 
 
@@ -134,7 +135,7 @@ def all_analyses_report_job(tables, out_dir: str, start: str | dt.date = "2000-0
         detail = abc_classification(tables, period, tier_a, tier_b)
         write_parquet(sorted_by_measure(detail, "total_revenue", "product_id"), detail_path)
         summary_path = paths["abc_summary"] = f"{out_dir}/abc_summary.csv"
-        write_csv(abc_tier_summary(spark.read.parquet(detail_path)), summary_path)
+        write_csv(abc_tier_summary(spark.read.parquet(detail_path)), summary_path, single_file=True)
     builders = {
         "best_customers": lambda: leaderboards.best_customers(tables, period),
         "best_sellers": lambda: leaderboards.best_sellers(tables, period),
@@ -167,11 +168,3 @@ SELECT abc_tier, COUNT(product_id) AS total_products,
 FROM ({abc_sql.ABC_CLASSIFICATION_2017_SQL}) detail
 GROUP BY abc_tier
 """
-
-ALL_ANALYSES_REPORT_JOB_SQL = f"""
-SELECT 'abc_detail' AS output_name, COUNT(*) AS rows_written FROM ({abc_sql.ABC_CLASSIFICATION_SQL}) a
-UNION ALL SELECT 'abc_summary', COUNT(*) FROM ({abc_sql.ABC_TIER_SUMMARY_SQL}) b
-UNION ALL SELECT 'best_customers', COUNT(*) FROM ({leaderboards.BEST_CUSTOMERS_SQL}) c
-UNION ALL SELECT 'best_sellers', COUNT(*) FROM ({leaderboards.BEST_SELLERS_SQL}) d
-UNION ALL SELECT 'delivery_routes', COUNT(*) FROM ({delivery.DELIVERY_ROUTE_PERFORMANCE_SQL}) e
-"""

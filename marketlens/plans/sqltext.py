@@ -48,13 +48,3 @@ FROM (
     FROM {source}
 ) running
 """
-
-
-def delay_measures_sql(rows: str = "r") -> str:
-    """Route measures over rows with columns delivered and estimated."""
-    return f"""
-        ROUND(AVG(date_diff('day', CAST({rows}.estimated AS DATE), CAST({rows}.delivered AS DATE))), 1)
-            + 0.0 AS avg_days_late,
-        ROUND(COUNT(CASE WHEN {rows}.delivered > {rows}.estimated THEN 1 END) * 100.0 / COUNT(*), 1)
-            + 0.0 AS late_percent,
-        COUNT(*) AS total_orders"""

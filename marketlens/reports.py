@@ -331,9 +331,8 @@ def window_rank_by_value(spark: SparkSession, path: str) -> DataFrame:
 
 
 def window_rank_by_volume(spark: SparkSession, path: str) -> DataFrame:
-    """The seller leaderboard cut at ten, where ranks by volume taken before the
-    cut show gaps."""
-    return leaderboards.best_sellers(_ds(spark, path), DEFAULT_PERIOD, limit=10)
+    """Every seller with the ranks by delivered item value and by orders filled."""
+    return leaderboards.seller_ranks(_ds(spark, path), DEFAULT_PERIOD)
 
 
 def seller_abc_by_state(spark: SparkSession, path: str) -> DataFrame:

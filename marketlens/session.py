@@ -32,6 +32,8 @@ CLUSTER_CONF: dict[str, str] = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.ui.enabled": "false",
+    # Checkpointed copies go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"

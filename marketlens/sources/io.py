@@ -41,7 +41,7 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write (or replace) a CSV table with a header row.
 
     ``single_file`` gathers the rows into one part file; use it only for
@@ -51,7 +51,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
-def write_json_lines(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_json_lines(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write (or replace) JSON lines, one object per row."""
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").json(path)

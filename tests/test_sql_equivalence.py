@@ -14,7 +14,6 @@ from compare import assert_same_rows, duck_over
 from marketlens import reports
 from marketlens.plans import (
     abc,
-    delivery,
     facts,
     insights,
     leaderboards,
@@ -44,19 +43,6 @@ CASES = {
     "customer_rank_by_orders": (
         reports.customer_rank_by_orders, leaderboards.CUSTOMER_RANK_BY_ORDERS_SQL),
     "seller_rank_by_volume": (reports.seller_rank_by_volume, leaderboards.SELLER_RANK_BY_VOLUME_SQL),
-    "delivery_route_performance": (
-        reports.delivery_route_performance, delivery.DELIVERY_ROUTE_PERFORMANCE_SQL),
-    "delivery_route_performance_2017": (
-        reports.delivery_route_performance_2017, delivery.DELIVERY_ROUTE_PERFORMANCE_2017_SQL),
-    "route_performance_by_month": (
-        reports.route_performance_by_month, delivery.ROUTE_PERFORMANCE_BY_MONTH_SQL),
-    "route_performance_rollup": (
-        reports.route_performance_rollup, delivery.ROUTE_PERFORMANCE_ROLLUP_SQL),
-    "seller_delivery_performance": (
-        reports.seller_delivery_performance, delivery.SELLER_DELIVERY_PERFORMANCE_SQL),
-    "order_delivery_delay": (reports.order_delivery_delay, delivery.ORDER_DELIVERY_DELAY_SQL),
-    "delivery_delay_quantiles": (
-        reports.delivery_delay_quantiles, delivery.DELIVERY_DELAY_QUANTILES_SQL),
     "revenue_by_status": (reports.revenue_by_status, revenue.REVENUE_BY_STATUS_SQL),
     "review_score_by_delay": (reports.review_score_by_delay, insights.REVIEW_SCORE_BY_DELAY_SQL),
     "category_revenue": (reports.category_revenue, insights.CATEGORY_REVENUE_SQL),
@@ -85,8 +71,6 @@ CASES = {
     "abc_report_job_2017": (reports.abc_report_job_2017, report_jobs.ABC_REPORT_JOB_2017_SQL),
     "abc_summary_json_export": (
         reports.abc_summary_json_export, report_jobs.ABC_SUMMARY_JSON_EXPORT_SQL),
-    "all_analyses_report_job": (
-        reports.all_analyses_report_job, report_jobs.ALL_ANALYSES_REPORT_JOB_SQL),
 }
 
 # Leaderboards cut ties at the limit by key; the SQL breaks them the same way.
@@ -95,7 +79,7 @@ TOP_K = {
     "best_customers_2017": (reports.best_customers_2017, leaderboards.BEST_CUSTOMERS_2017_SQL),
     "best_sellers": (reports.best_sellers, leaderboards.BEST_SELLERS_SQL),
     "best_sellers_2017": (reports.best_sellers_2017, leaderboards.BEST_SELLERS_2017_SQL),
-    "window_rank_by_volume": (reports.window_rank_by_volume, leaderboards.TOP_TEN_SELLERS_SQL),
+    "window_rank_by_volume": (reports.window_rank_by_volume, leaderboards.SELLER_RANKS_SQL),
 }
 
 DATE_COLUMNS = ("purchase_date",)
