@@ -32,7 +32,7 @@ SPLIT_ASCII = re.compile(
 )
 LOOKAHEAD = 2  # characters after a piece that its end may depend on
 CACHED = 150_000
-LIST_TOKENS = 1 << 22
+LIST_TOKENS = 1 << 20
 
 
 class PieceIds(dict):
