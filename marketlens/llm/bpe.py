@@ -32,6 +32,7 @@ SPLIT_ASCII = re.compile(
 )
 LOOKAHEAD = 2  # characters after a piece that its end may depend on
 CACHED = 150_000
+CACHED_PAIRS = 300_000
 LIST_TOKENS = 1 << 20
 
 
@@ -71,7 +72,7 @@ class Vocabulary:
         self.pieces = PieceIds(lambda piece: self.encode_piece(piece.encode()))
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._edges: dict[int, tuple | None] = {}
-        self._known: dict[tuple, bool] = {}
+        self._known: dict[int, bool] = {}  # by the first token plus one, and the second
 
     @cached_property
     def _endings(self) -> dict[bytes, int]:
@@ -91,19 +92,20 @@ class Vocabulary:
             token = endings[data[start:end]]
             while token is not None:
                 if token >= 0:
-                    found.append((last[start - 1] if start else None, token))
+                    found.append((last[start - 1] + 1 if start else 0) << 32 | token)
                 if not start:
                     break
                 start -= 1
                 token = endings.get(data[start:end])
             while found:
                 pair = found.pop()
+                token = pair & 0xFFFFFFFF
                 if pair not in pairs:
-                    if len(pairs) >= CACHED:
+                    if len(pairs) >= CACHED_PAIRS:
                         pairs.clear()
-                    pairs[pair] = self._follows(*pair)
+                    pairs[pair] = self._follows((pair >> 32) - 1 if pair >> 32 else None, token)
                 if pairs[pair]:
-                    last.append(pair[1])
+                    last.append(token)
                     break
         return last
 
