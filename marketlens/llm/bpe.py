@@ -12,11 +12,12 @@ import base64
 import re
 from array import array
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
@@ -26,42 +27,165 @@ SPLIT = regex.compile(
     r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-# The same for texts of ASCII characters only, in the faster library.
-SPLIT_ASCII = re.compile(
-    r" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
-)
+PLANE = "".join(map(chr, range(1 << 16)))  # the characters that UTF-16 writes as one unit
 LOOKAHEAD = 2  # characters after a piece that its end may depend on
 CACHED = 150_000
-CACHED_PAIRS = 300_000
+CACHED_PAIRS = 100_000
+GROUP = 1 << 20  # characters of texts that are encoded together
+SHORT_PIECE = 64
 LIST_TOKENS = 1 << 20
 
 
+@lru_cache(maxsize=1)
+def _split_plane() -> re.Pattern:
+    """``SPLIT`` for texts of ``PLANE`` characters, in the faster library."""
+
+    def ranges(kind: str) -> str:
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(rf"{kind}+", PLANE))
+
+    letter, number, space = ranges(r"\p{L}"), ranges(r"\p{N}"), ranges(r"\p{White_Space}")
+    return re.compile(
+        f" ?[{letter}]+| ?[{number}]+|'(?:[stmd]|re|ve|ll)| ?[^{space}{letter}{number}]+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+def split(text: str) -> list[str]:
+    """The pieces of a text that are encoded each by itself."""
+    plane = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+    return (_split_plane() if plane else SPLIT).findall(text)
+
+
 class PieceIds(dict):
-    """Ids by piece of text, as int32 bytes, encoded by ``encode`` when first looked up.
+    """Ids by piece of text, as int32 bytes; ``encode`` gets all new pieces of some texts at once.
 
     Beyond ``CACHED`` pieces, those not seen since the last change of generation go.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         super().__init__()
         self.encode = encode
         self._before: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
+    def of(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text; a NULL text has none."""
+        group, size = [], 0
+        for text in texts:
+            group.append(split(text or ""))
+            size += len(text or "")
+            if size >= GROUP:
+                yield from self._joined(group)
+                group, size = [], 0
+        yield from self._joined(group)
+
+    def _joined(self, group: list[list[str]]) -> Iterator[bytes]:
         if len(self) >= CACHED:
             self._before = dict(self)
             self.clear()
-        ids = self._before.get(piece)
-        if ids is None:
-            ids = array("i", self.encode(piece)).tobytes()
-        self[piece] = ids
-        return ids
+        new = set().union(*group).difference(self)
+        self.update((piece, self._before[piece]) for piece in new.intersection(self._before))
+        new = list(new.difference(self._before))
+        self.update(zip(new, self.encode(new), strict=True))
+        for pieces in group:
+            yield b"".join(map(self.__getitem__, pieces))
+
 
-    def of(self, text: str | None) -> bytes:
-        """Ids of a whole text."""
-        text = text or ""
-        pieces = (SPLIT_ASCII if text.isascii() else SPLIT).findall(text)
-        return b"".join(map(self.__getitem__, pieces))
+class PieceTables:
+    """The same search as ``Vocabulary.last_tokens``, for one more byte of many pieces at a time.
+
+    An automaton over the tokens' prefixes names the longest token that a prefix ends in, and
+    each token names the next shorter one.  Two tokens may stand next to each other unless
+    parts on both sides of their border merge first: the later merge is undone again and again,
+    and the parts then next to each other are looked up among all merges.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        size = max(vocabulary.bytes_of) + 1
+        self.length = np.zeros(size, np.int32)
+        self.left, self.right = np.arange(size), np.arange(size)  # a single byte has no parts
+        self.sound = np.zeros(size, bool)
+        nodes: dict[bytes, int] = {b"": 0}
+        for token, data in vocabulary.bytes_of.items():
+            self.length[token] = len(data)
+            pair = vocabulary.merge(token)
+            self.sound[token] = pair != (-1, -1)
+            if pair and self.sound[token]:
+                self.left[token], self.right[token] = pair
+            for end in range(1, len(data) + 1):
+                nodes.setdefault(data[:end], len(nodes))
+        merged = np.flatnonzero(self.left != np.arange(size))
+        pairs = self.left[merged] << 32 | self.right[merged]
+        order = np.argsort(pairs)
+        self.pairs, self.merged = np.append(pairs[order], 1 << 62), np.append(merged[order], 1 << 40)
+
+        self.next = np.zeros((len(nodes), 256), np.int32)
+        self.longest = np.full(len(nodes), -1, np.int32)
+        self.shorter = np.full(size, -1, np.int32)
+        levels: dict[int, list] = {}
+        for data, node in nodes.items():
+            if data:
+                levels.setdefault(len(data), []).append(
+                    (nodes[data[:-1]], data[-1], node, vocabulary.ranks.get(data, -1))
+                )
+        for _, level in sorted(levels.items()):
+            parent, byte, node, token = np.array(level).T
+            back = np.where(parent > 0, self.next[parent, byte], 0)  # still that of the parent's suffix
+            self.next[parent, byte] = node
+            self.next[node] = self.next[back]
+            self.longest[node] = np.where(token >= 0, token, self.longest[back])
+            self.shorter[token[token >= 0]] = self.longest[back[token >= 0]]
+
+    def follow(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Whether each token may stand after the one before it."""
+        fits = self.sound[token]
+        at = np.flatnonzero(fits)
+        a, b, limit = before[at].astype(np.int64), token[at].astype(np.int64), np.full(len(at), 1 << 40)
+        while len(at):
+            pair = a << 32 | b
+            found = np.searchsorted(self.pairs, pair)
+            merges = (self.pairs[found] == pair) & (self.merged[found] < limit)
+            fits[at[merges]] = False
+            whole_a, whole_b = self.left[a] == a, self.left[b] == b
+            undo_a = ~whole_a & (whole_b | (a > b))
+            # Of equal merges the left one comes first, so the right one is undone first.
+            limit = np.where(undo_a, a, b + 1)
+            a, b = np.where(undo_a, self.right[a], a), np.where(undo_a, b, self.left[b])
+            on = ~merges & ~(whole_a & whole_b)
+            at, a, b, limit = at[on], a[on], b[on], limit[on]
+        return fits
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece, as int32 bytes."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        order = np.argsort(-sizes, kind="stable")
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        first, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        last = np.empty(len(data), np.int32)
+        state = np.zeros(len(pieces), np.int32)
+        for place in range(sizes[0] if len(sizes) else 0):
+            open_ = np.searchsorted(-sizes, -place)  # pieces with a byte here
+            here = first[:open_] + place
+            state = self.next[state[:open_], data[here]]
+            token, start = self.longest[state], first[:open_]
+            while len(here):
+                before = here - self.length[token]
+                fits = np.where(before < start, self.sound[token], False)
+                inner = np.flatnonzero(before >= start)
+                fits[inner] = self.follow(last[before[inner]], token[inner])
+                last[here[fits]] = token[fits]
+                here, start, token = here[~fits], start[~fits], self.shorter[token[~fits]]
+        ids, at, left = np.empty(len(data), np.int32), first + sizes, np.arange(len(pieces))
+        begin = at.copy()  # ids fill each piece's room from its end
+        while len(left):
+            token = last[at[left] - 1]
+            begin[left] -= 1
+            ids[begin[left]] = token
+            at[left] -= self.length[token]
+            left = left[at[left] > first[left]]
+        buffer, found = ids.tobytes(), [b""] * len(pieces)
+        for i, a, b in zip(order.tolist(), (4 * begin).tolist(), (4 * (first + sizes)).tolist(), strict=True):
+            found[i] = buffer[a:b]
+        return found
 
 
 class Vocabulary:
@@ -69,7 +193,7 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.pieces = PieceIds(lambda piece: self.encode_piece(piece.encode()))
+        self.pieces = PieceIds(self.encode_pieces)
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._edges: dict[int, tuple | None] = {}
         self._known: dict[int, bool] = {}  # by the first token plus one, and the second
@@ -79,6 +203,22 @@ class Vocabulary:
         """The rank of each token, and -1 for what tokens only end in."""
         return {token[i:]: -1 for token in self.ranks for i in range(1, len(token))} | self.ranks
 
+    @cached_property
+    def arrow_tokens(self) -> pa.Array:
+        """The bytes of each id."""
+        return pa.array(map(self.bytes_of.get, range(max(self.bytes_of) + 1)), pa.binary())
+
+    @cached_property
+    def _tables(self) -> PieceTables:
+        return PieceTables(self)
+
+    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Ids of each piece, as int32 bytes: short pieces together, long ones one by one."""
+        encoded = [piece.encode() for piece in pieces]
+        short = iter(self._tables.encode([data for data in encoded if len(data) <= SHORT_PIECE]))
+        for data in encoded:
+            yield next(short) if len(data) <= SHORT_PIECE else array("i", self.encode_piece(data)).tobytes()
+
     def encode_piece(self, data: bytes) -> list[int]:
         whole = self.ranks.get(data)
         return [whole] if whole is not None else tokens_of(self, data, self.last_tokens(data))
@@ -109,7 +249,7 @@ class Vocabulary:
                     break
         return last
 
-    def _merge(self, token: int) -> tuple[int, int] | None:
+    def merge(self, token: int) -> tuple[int, int] | None:
         """The last two tokens that merge into ``token``; None for a single byte."""
         parts = [bytes([b]) for b in self.bytes_of[token]]
         pair = None
@@ -128,7 +268,7 @@ class Vocabulary:
         ranks.  None for a token that its own bytes do not merge into.
         """
         if token not in self._edges:
-            pair = self._merge(token)
+            pair = self.merge(token)
             if pair == (-1, -1):
                 self._edges[token] = None
             else:
@@ -237,8 +377,8 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", ids_co
         pieces = load_vocabulary(rank_file).pieces
         for batch in batches:
             first, held, ids = 0, 0, []
-            for row in range(batch.num_rows):
-                ids.append(pieces.of(batch.column(0)[row].as_py()))
+            for row, found in enumerate(pieces.of(text.as_py() for text in batch.column(0))):
+                ids.append(found)
                 held += len(ids[-1]) // 4
                 if held >= LIST_TOKENS or row == batch.num_rows - 1:
                     rest = batch.slice(first, len(ids)).columns[1:]
@@ -254,11 +394,12 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "ids", bytes_col:
     others = [c for c in docs.columns if c != bytes_col]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = load_vocabulary(rank_file).bytes_of
+        tokens = load_vocabulary(rank_file).arrow_tokens
         for batch in batches:
-            lists = batch.column(others.index(ids_col))
-            decoded = [b"".join(map(tokens.__getitem__, ids.values.to_pylist())) if ids.is_valid else None
-                       for ids in lists]
+            decoded = []
+            for ids in batch.column(others.index(ids_col)):
+                found = pa.ListArray.from_arrays([0, len(ids)], tokens.take(ids.values)) if ids.is_valid else None
+                decoded.append(found and pc.binary_join(found, b"")[0].as_py())
             yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], names=[*others, bytes_col])
 
     schema = docs.select(*others).schema.add(bytes_col, BinaryType())

@@ -13,9 +13,11 @@ them, and a reader fetches the shards and columns that it needs.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from marketlens.llm.bpe import PieceIds
 
 SHARD_TOKENS = 1 << 20
+BATCH_PIECES = 10_000
 STEP = 512  # bits between two entries of the running count
 
 FORMAT = (
@@ -132,7 +135,13 @@ def _load(tokenizer_file: str) -> PieceIds:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    return PieceIds(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        for some in batched(pieces, BATCH_PIECES):
+            for found in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield array("i", found.ids).tobytes()
+
+    return PieceIds(encode)
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id",
@@ -160,10 +169,10 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, id_col:
             )
 
         for batch in batches:
-            for row in range(batch.num_rows):
-                buffer += pieces.of(batch.column(1)[row].as_py())
+            for name, found in zip(batch.column(0), pieces.of(text.as_py() for text in batch.column(1)), strict=True):
+                buffer += found
                 buffer += end
-                ids.append(batch.column(0)[row].as_py())
+                ids.append(name.as_py())
                 ends.append(len(buffer) // 4)
                 if ends[-1] >= shard_tokens:
                     yield shard()

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from marketlens.llm.bpe import EncodedText, decode_ids, encode_texts, load_vocabulary
+from marketlens.llm.bpe import SPLIT, EncodedText, decode_ids, encode_texts, load_vocabulary, split
 from marketlens.llm.wavelet import WaveletMatrix, read_documents, read_matrix, write_token_shards
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +34,22 @@ def test_encode_and_decode(docs, tokenizers, reference):
     assert rows[0].source == "s"
 
 
+def test_many_pieces_at_once(vocabulary, reference):
+    rnd = random.Random(4)
+    pieces = ["".join(rnd.choices(" aaeinorst'éü日🙂09=-", k=rnd.randrange(1, 90))) for _ in range(5000)]
+    tokens = [t.decode(errors="replace") for t in vocabulary.ranks]
+    pieces += ["".join(rnd.choices(tokens, k=3)) for _ in range(20_000)]
+    for piece, ids in zip(pieces, vocabulary.encode_pieces(pieces), strict=True):
+        assert np.frombuffer(ids, np.int32).tolist() == reference._encode_single_piece(piece)
+
+
+def test_split_in_both_libraries():
+    rnd = random.Random(5)
+    for _ in range(3000):
+        text = "".join(chr(rnd.choice([rnd.randrange(0x3100), rnd.randrange(0x80), 0x20])) for _ in range(60))
+        assert split(text) == SPLIT.findall(text)
+
+
 def test_edits_keep_the_encoding_exact(vocabulary, reference):
     rnd = random.Random(3)
     letters = "aaab  \n\t'strevelmd 09é🙂.,the ing"
