@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ SHORT = 10
 SHARD_BYTES = 2_000_000
 HELD_BYTES = 24_000_000
 CHECKED = 1 << 16
+LEVEL = 6  # of compression: what is dealt is several times the text
 KINDS = np.int64, np.int32, np.int32, np.uint8  # of ids, starts, runs and text bytes
 
 
@@ -56,15 +58,38 @@ def _pieces(block: Texts) -> tuple[np.ndarray, ...]:
     return text[first], first, runs, least[first]
 
 
+def _has_earlier(ids: np.ndarray, runs: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Which of some pieces have the same bytes as a piece of a document with a smaller id."""
+    ends, text, names = np.cumsum(runs + LENGTH - 1).tolist(), data.tobytes(), ids.tolist()
+    pieces = [text[a:b] for a, b in zip([0, *ends], ends)]
+    least: dict[bytes, int] = {}
+    for piece, name in zip(pieces, names, strict=True):
+        if least.setdefault(piece, name) > name:
+            least[piece] = name
+    return np.fromiter((least[piece] < name for piece, name in zip(pieces, names, strict=True)), bool, len(ids))
+
+
 def _deal(shards: int):
-    """Rows of one shard's pieces each: their documents, places, numbers of runs, and bytes."""
+    """Rows of one shard's pieces each: their documents, places, numbers of runs, and bytes.
+
+    Whole pieces that a task finds in an earlier document are not dealt, however many
+    documents share them: they are settled, and go without bytes to a shard of the task's own.
+    """
 
     def rows(held: list[list]) -> pa.RecordBatch:
-        compress = zstandard.ZstdCompressor(level=3).compress
-        full = [k for k, parts in enumerate(held) if parts]
-        columns = [pa.array(full, pa.int32())]
+        compress = zstandard.ZstdCompressor(level=LEVEL).compress
+        dealt, settled = {}, []
+        for k, parts in enumerate(held):
+            if parts:
+                *columns, data = map(np.concatenate, zip(*parts, strict=True))
+                known = _has_earlier(columns[0], columns[2], data)
+                settled.append([c[known] for c in columns])
+                dealt[k] = [*(c[~known] for c in columns), data[np.repeat(~known, columns[2] + LENGTH - 1)]]
+        own = -1 - TaskContext.get().partitionId()
+        dealt[own] = [*map(np.concatenate, zip(*settled, strict=True)), np.empty(0, np.uint8)]
+        columns = [pa.array(dealt, pa.int32())]
         for i, kind in enumerate(KINDS):
-            values = (np.concatenate([p[i] for p in held[k]]) for k in full)
+            values = (d[i] for d in dealt.values())
             if i < 2:  # ids and starts mostly grow in small steps
                 values = (np.diff(v, prepend=v.dtype.type(0)) for v in values)
             columns.append(pa.array([compress(v.astype(kind).tobytes()) for v in values], pa.binary()))
@@ -96,6 +121,17 @@ def _deal(shards: int):
     return deal
 
 
+def _joined(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """Settled stretches, with those that overlap made one."""
+    order = np.lexsort((starts, ids))
+    ids, starts, ends = ids[order], starts[order], ends[order]
+    new = np.ones(len(ids), dtype=bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > ends[:-1])
+    first = np.flatnonzero(new)
+    ends = np.maximum.reduceat(ends, first) if len(first) else ends
+    return pa.table({"id": ids[first], "start": starts[first], "end": ends})
+
+
 def _repeats(shard: pa.Table) -> pa.Table:
     """Stretches of documents in one shard that an earlier document also has."""
     expand = zstandard.ZstdDecompressor().decompress
@@ -104,6 +140,8 @@ def _repeats(shard: pa.Table) -> pa.Table:
     ]
     ids, starts = (np.concatenate([np.cumsum(v, dtype=np.int64) for v in c]) for c in columns[:2])
     runs, data = np.concatenate(columns[2]).astype(np.int64), np.concatenate(columns[3])
+    if shard.column(0)[0].as_py() < 0:
+        return _joined(ids, starts, starts + runs + LENGTH - 1)
     places = np.cumsum(runs + LENGTH - 1) - (runs + LENGTH - 1)
     at = _indices(places, runs)
     owner = np.repeat(np.arange(len(ids), dtype=np.int32), runs)

@@ -57,7 +57,8 @@ def test_prefixes_shorten_until_the_recall_is_reached():
 
 def test_repeated_passages_go_from_later_documents(docs):
     shared, long = " ".join(prose(30)), "é" * 40_000
-    texts = [f"first {shared} end", f"{shared} {shared}", None, "", shared[:49], "a" * 500, "a" * 60 + "b", long, "x" + long]
+    texts = [f"first {shared} end", f"{shared} {shared}", None, "", shared[:49], "a" * 500, "a" * 60 + "b", long, "x" + long,
+             *[f"{shared} {i}" for i in range(20)], *[shared] * 20]
     seen: set[bytes] = set()
     for i, row in enumerate(sorted(remove_repeated_passages(docs(*texts)).collect(), key=lambda r: r.doc_id)):
         data = (texts[i] or "").encode()
