@@ -34,23 +34,32 @@ def lateness_band(days: Column) -> Column:
     return band
 
 
+def _reviews_per_order(tables) -> DataFrame:
+    """Reviews and their summed score per order.
+
+    Rows equal in order and review id are copies of one review; should their scores differ,
+    the least counts.
+    """
+    each = tables.table("order_reviews").groupBy("order_id", "review_id").agg(
+        F.min("review_score").alias("_score")
+    )
+    return each.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_reviews"), F.sum("_score").alias("_score")
+    )
+
+
 def review_score_by_delay(tables, period: Period | None = None) -> DataFrame:
     """Review scores of delivered orders per lateness band.
 
     Shows how much a late parcel costs in customer satisfaction.  Orders need a
-    delivery time and an estimate; each review row of such an order counts (an
-    order can have two).  Reviews are summed per order first, so the join with
-    orders carries one row per order.
+    delivery time and an estimate; each review of such an order counts (an
+    order can have two), and repeated rows count once.  Reviews are summed per
+    order first, so the join with orders carries one row per order.
     """
     orders = facts.completed_deliveries(tables, period).where(F.col(ESTIMATED).isNotNull()).select(
         "order_id", lateness_band(days_late(DELIVERED_AT, ESTIMATED)).alias("lateness")
     )
-    reviews = tables.table("order_reviews").groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_reviews"), F.sum("review_score").alias("_score")
-    )
-    per_order = orders.join(reviews, on="order_id").groupBy("lateness", "order_id").agg(
-        F.sum("_reviews").alias("_reviews"), F.sum("_score").alias("_score")
-    )
+    per_order = orders.distinct().join(_reviews_per_order(tables), on="order_id")
     return per_order.groupBy("lateness").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("_reviews").alias("reviews"),
@@ -65,29 +74,25 @@ def review_score_by_route(tables, period: Period | None = None,
 
     Counts orders, not items: an order is on a route when one of its items is
     shipped from that state.  Reviews are summed per order before any join.
-    Items meet sellers before being reduced to (order, origin) pairs; a seller
-    holding a large share of items is split there by adaptive execution's
-    skew-join handling, since the sellers side has one row per key.  Routes
-    need at least ``min_orders`` reviewed orders.
+    Only reviewed orders' items, one row per order and seller, meet the sellers;
+    adaptive execution splits a seller with a large share of them.  Routes need
+    at least ``min_orders`` reviewed orders.
     """
-    orders = facts.completed_deliveries(tables, period).where(F.col(ESTIMATED).isNotNull())
-    reviews = tables.table("order_reviews").groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_reviews"), F.sum("review_score").alias("_score")
-    )
-    origins = (
-        tables.items().select("order_id", "seller_id")
-        .join(tables.sellers().select("seller_id", F.col("seller_state").alias("origin")),
-              on="seller_id")
-        .select("order_id", "origin").distinct()
+    reviewed = (
+        facts.completed_deliveries(tables, period).where(F.col(ESTIMATED).isNotNull())
+        .dropDuplicates(["order_id"])
+        .select("order_id", "customer_id", is_late().alias("_late"))
+        .join(_reviews_per_order(tables), on="order_id")
     )
+    sellers = tables.sellers().select("seller_id", F.col("seller_state").alias("origin"))
     destinations = tables.customers().groupBy("customer_id").agg(
         F.min("customer_state").alias("destination")
     )
     per_order = (
-        orders.dropDuplicates(["order_id"])
-        .select("order_id", "customer_id", is_late().alias("_late"))
-        .join(reviews, on="order_id")
-        .join(origins, on="order_id")
+        tables.items().select("order_id", "seller_id").distinct()
+        .join(reviewed, on="order_id")
+        .join(sellers, on="seller_id")
+        .dropDuplicates(["order_id", "origin"])
         .join(destinations, on="customer_id")
     )
     return (
@@ -143,10 +148,12 @@ REVIEW_SCORE_BY_DELAY_SQL = f"""
 SELECT lateness, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS reviews,
        AVG(review_score) AS avg_review_score
 FROM (
-    SELECT o.order_id, r.review_score,
+    SELECT DISTINCT o.order_id, r.review_id, r.review_score,
            {_band_sql("date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE))")}
                AS lateness
-    FROM shop_orders o JOIN order_reviews r ON o.order_id = r.order_id
+    FROM shop_orders o
+    JOIN (SELECT order_id, review_id, MIN(review_score) AS review_score FROM order_reviews GROUP BY order_id, review_id) r
+        ON o.order_id = r.order_id
     WHERE {delivered_sql()} AND o.order_delivered_customer_date IS NOT NULL
       AND o.order_estimated_delivery_date IS NOT NULL AND {period_sql()}
 ) banded
@@ -173,7 +180,9 @@ WITH o AS (
     WHERE {delivered_sql()} AND o.order_delivered_customer_date IS NOT NULL
       AND o.order_estimated_delivery_date IS NOT NULL AND {period_sql()}
 ), r AS (
-    SELECT order_id, COUNT(*) AS reviews, SUM(review_score) AS score FROM order_reviews GROUP BY order_id
+    SELECT order_id, COUNT(*) AS reviews, SUM(review_score) AS score
+    FROM (SELECT order_id, review_id, MIN(review_score) AS review_score FROM order_reviews GROUP BY order_id, review_id) each
+    GROUP BY order_id
 ), origins AS (
     SELECT DISTINCT i.order_id, s.seller_state AS origin
     FROM order_items i JOIN sellers s ON i.seller_id = s.seller_id

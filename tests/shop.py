@@ -46,7 +46,7 @@ def product(pid, category):
 
 
 def shop(spark: SparkSession, orders=(), items=(), payments=(), customers=(), sellers=(),
-         products=()) -> Tables:
+         products=(), reviews=()) -> Tables:
     frames = {
         "shop_orders": orders,
         "order_items": items,
@@ -55,9 +55,10 @@ def shop(spark: SparkSession, orders=(), items=(), payments=(), customers=(), se
         "sellers": sellers,
         "products": products,
     }
+    scores = spark.createDataFrame(list(reviews), "review_id string, order_id string, review_score int")
     return Tables({
         name: spark.createDataFrame(list(rows), typed_schema(name)) for name, rows in frames.items()
-    })
+    } | {"order_reviews": scores})
 
 
 def sample_shop(spark: SparkSession) -> Tables:
