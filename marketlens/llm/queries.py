@@ -95,7 +95,7 @@ def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
-    return urls.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+    return urls.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), bad=urls.spam_host("url"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
