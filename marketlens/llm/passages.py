@@ -4,6 +4,10 @@ A byte goes if it lies in a run of ``LENGTH`` bytes that an earlier document als
 runs of that length are sorted, in shards: equal runs share the least hash of the short
 strings in them, and that hash names their shard.  Neighbouring runs mostly agree on it, so
 they travel as one piece of text.
+
+A passage in very many documents gives as many pieces that differ only where they reach into
+its neighbours.  Where a hash would bring together more pieces than make a shard, the runs are
+parted again by longer strings, and at last by all their bytes.
 """
 
 from __future__ import annotations
@@ -22,8 +26,10 @@ from marketlens.llm.words import BLOCK_BYTES, Texts, mix, texts
 from marketlens.session import reliable_checkpoint
 
 LENGTH = 50
-SHORT = 10
+SHORT = 10, 30, LENGTH  # the strings whose least hash names a shard, longer where it is common
 SHARD_BYTES = 2_000_000
+COMMON = SHARD_BYTES // LENGTH  # pieces under one hash
+SEEN = 500  # of them in the sample that finds such hashes
 HELD_BYTES = 24_000_000
 CHECKED = 1 << 16
 LEVEL = 6  # of compression: what is dealt is several times the text
@@ -36,14 +42,14 @@ def _indices(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
 
 
-def _pieces(block: Texts) -> tuple[np.ndarray, ...]:
-    """Text, start, number of runs and shard hash of each piece of the block's texts."""
+def _pieces(block: Texts, short: int) -> tuple[np.ndarray, ...]:
+    """Text, start, number of runs and least hash of each piece of the block's texts."""
     n = len(block.data) - LENGTH + 1
     if n <= 0:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
-    at = np.arange(len(block.data) - SHORT + 1)
-    least = block.hashes(at, at + SHORT)
-    width, wanted = 1, LENGTH - SHORT + 1
+    at = np.arange(len(block.data) - short + 1)
+    least = block.hashes(at, at + short)
+    width, wanted = 1, LENGTH - short + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
@@ -69,22 +75,77 @@ def _has_earlier(ids: np.ndarray, runs: np.ndarray, data: np.ndarray) -> np.ndar
     return np.fromiter((least[piece] < name for piece, name in zip(pieces, names, strict=True)), bool, len(ids))
 
 
-def _deal(shards: int):
+def _blocks(runs: np.ndarray, data: np.ndarray) -> Iterator[tuple[slice, Texts]]:
+    """Pieces as texts, in blocks: hashing needs several times the memory of its text."""
+    places = np.concatenate([[0], np.cumsum(runs + LENGTH - 1)])
+    cuts = [0, *np.flatnonzero(np.diff(places[:-1] // BLOCK_BYTES)) + 1, len(runs)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield slice(a, b), Texts(0, places[a : b + 1] - places[a], data[places[a] : places[b]])
+
+
+def _common_hashes(rows: DataFrame, common: int) -> np.ndarray:
+    """Hashes that about ``common`` pieces or more have, as a sample of the rows ``(id, text)`` tells.
+
+    They only decide which shard compares a run, never whether it is compared.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in texts(batch.column(0)):
+                for short in SHORT[:-1]:
+                    hashes, times = np.unique(_pieces(block, short)[3], return_counts=True)
+                    yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(times)], names=["hash", "n"])
+
+    share = min(1.0, SEEN / common)
+    seen = rows.select("text").sample(share, seed=1).mapInArrow(count, "hash long, n long")
+    found = seen.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= share * common).select("hash")
+    return np.sort(np.array([r[0] for r in found.collect()], np.int64).view(np.uint64))
+
+
+def _deal(shards: int, common: np.ndarray):
     """Rows of one shard's pieces each: their documents, places, numbers of runs, and bytes.
 
     Whole pieces that a task finds in an earlier document are not dealt, however many
     documents share them: they are settled, and go without bytes to a shard of the task's own.
+    What is left under the ``common`` hashes is parted by longer strings before it is dealt.
     """
 
+    def hold(held: list[list], columns: tuple[np.ndarray, ...], block: Texts, first: np.ndarray,
+             least: np.ndarray, level: int) -> int:
+        """Put pieces with their shards, or behind these with the pieces to part at the next level."""
+        shard = (mix(least) % np.uint64(shards)).astype(np.int64)
+        if len(common) and level < len(SHORT) - 1:
+            shard[np.isin(least, common)] = shards + level
+        order = np.argsort(shard, kind="stable")
+        first, shard, columns = first[order], shard[order], [c[order] for c in columns]
+        data = block.data[_indices(first, columns[2] + LENGTH - 1)]
+        bounds = np.searchsorted(shard, np.arange(len(held) + 1))
+        places = np.concatenate([[0], np.cumsum(columns[2] + LENGTH - 1)])
+        for k in np.flatnonzero(np.diff(bounds)):
+            a, b = bounds[k], bounds[k + 1]
+            held[k].append([*(c[a:b].copy() for c in columns), data[places[a] : places[b]].copy()])
+        return len(data)
+
+    def unsettled(parts: list, settled: list) -> list[np.ndarray]:
+        *columns, data = map(np.concatenate, zip(*parts, strict=True))
+        known = _has_earlier(columns[0], columns[2], data)
+        settled.append([c[known] for c in columns])
+        return [*(c[~known] for c in columns), data[np.repeat(~known, columns[2] + LENGTH - 1)]]
+
     def rows(held: list[list]) -> pa.RecordBatch:
         compress = zstandard.ZstdCompressor(level=LEVEL).compress
         dealt, settled = {}, []
+        for level in range(1, len(SHORT)):
+            parts, held[shards + level - 1] = held[shards + level - 1], []
+            if parts:
+                ids, starts, runs, data = unsettled(parts, settled)
+                for part, block in _blocks(runs, data):
+                    text, first, n, least = _pieces(block, SHORT[level])
+                    columns = ids[part][text], starts[part][text] + first - block.offsets[text], n
+                    hold(held, columns, block, first, least, level)
         for k, parts in enumerate(held):
             if parts:
-                *columns, data = map(np.concatenate, zip(*parts, strict=True))
-                known = _has_earlier(columns[0], columns[2], data)
-                settled.append([c[known] for c in columns])
-                dealt[k] = [*(c[~known] for c in columns), data[np.repeat(~known, columns[2] + LENGTH - 1)]]
+                dealt[k] = unsettled(parts, settled)
         own = -1 - TaskContext.get().partitionId()
         dealt[own] = [*map(np.concatenate, zip(*settled, strict=True)), np.empty(0, np.uint8)]
         columns = [pa.array(dealt, pa.int32())]
@@ -96,25 +157,16 @@ def _deal(shards: int):
         return pa.record_batch(columns, names=["shard", "ids", "starts", "runs", "data"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [[] for _ in range(shards)], 0
+        held, size = [[] for _ in range(shards + len(SHORT) - 1)], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for block in texts(batch.column(1)):
-                text, first, runs, least = _pieces(block)
-                shard = (mix(least) % np.uint64(shards)).astype(np.int64)
-                order = np.argsort(shard, kind="stable")
-                text, first, runs, shard = text[order], first[order], runs[order], shard[order]
-                data = block.data[_indices(first, runs + LENGTH - 1)]
-                bounds = np.searchsorted(shard, np.arange(shards + 1))
-                places = np.concatenate([[0], np.cumsum(runs + LENGTH - 1)])
+                text, first, runs, least = _pieces(block, SHORT[0])
                 columns = ids[block.first + text], first - block.offsets[text], runs.astype(np.int64)
-                for k in np.flatnonzero(np.diff(bounds)):
-                    a, b = bounds[k], bounds[k + 1]
-                    held[k].append([*(c[a:b].copy() for c in columns), data[places[a] : places[b]].copy()])
-                size += len(data)
+                size += hold(held, columns, block, first, least, 0)
                 if size >= HELD_BYTES:
                     yield rows(held)
-                    held, size = [[] for _ in range(shards)], 0
+                    held, size = [[] for _ in held], 0
         if size:
             yield rows(held)
 
@@ -146,12 +198,11 @@ def _repeats(shard: pa.Table) -> pa.Table:
     at = _indices(places, runs)
     owner = np.repeat(np.arange(len(ids), dtype=np.int32), runs)
     keys = np.empty(len(at), np.uint64)
-    cuts = [0, *np.flatnonzero(np.diff(places // BLOCK_BYTES)) + 1, len(places)]
     windows = np.append(0, np.cumsum(runs))
-    for a, b in zip(cuts, cuts[1:]):  # hashing needs several times the memory of its text
-        low, high = places[a], places[b] if b < len(places) else len(data)
-        w = slice(windows[a], windows[b])
-        keys[w] = Texts(0, np.array([0, high - low]), data[low:high]).hashes(at[w] - low, at[w] - low + LENGTH)
+    for part, block in _blocks(runs, data):
+        w = slice(windows[part.start], windows[part.stop])
+        start = at[w] - places[part.start]
+        keys[w] = block.hashes(start, start + LENGTH)
     order = np.argsort(keys)
     keys, documents = keys[order], ids[owner[order]]
     new = np.ones(len(keys), dtype=bool)
@@ -175,16 +226,19 @@ def _repeats(shard: pa.Table) -> pa.Table:
     return pa.table({"id": ids[piece[first]], "start": place[first], "end": place[last] + LENGTH})
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      common: int = COMMON) -> DataFrame:
     """``id, start, end``: stretches of UTF-8 bytes that a document with a smaller id also has.
 
     Stretches of a document may touch or overlap.  Ids are whole numbers; rows without one,
-    and repeats within one document or under one id, are not compared.
+    and repeats within one document or under one id, are not compared.  About ``common``
+    pieces of text at most meet because they share a short string.
     """
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), text_col)
-    size = rows.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    rows = docs.where(F.col(id_col).isNotNull())
+    rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(size // SHARD_BYTES) + 1
-    dealt = rows.mapInArrow(_deal(shards), "shard int, ids binary, starts binary, runs binary, data binary")
+    dealt = rows.mapInArrow(_deal(shards, _common_hashes(rows, common)), "shard int, ids binary, starts binary, runs binary, data binary")
     return dealt.groupBy("shard").applyInArrow(_repeats, "id long, start long, end long")
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import zstandard
+
 from marketlens.llm.exact import exact_duplicates
-from marketlens.llm.passages import remove_repeated_passages
+from marketlens.llm.passages import _common_hashes, _deal, remove_repeated_passages, repeated_passages
 from marketlens.llm.similar import BLOCK, near_duplicates, prefix_length
 
 RANDOM = random.Random(5)
@@ -73,6 +75,23 @@ def test_repeated_passages_go_from_later_documents(docs):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(data), sum(gone), spans)
 
 
+def test_no_shard_grows_with_the_copies_of_a_passage(docs):
+    shared = " ".join(prose(20))
+    table = docs(*[" ".join([*prose(10), shared, *prose(10)]) for _ in range(800)])
+    rows = table.selectExpr("doc_id AS id", "text")
+    common = _common_hashes(rows, 100)
+    size: dict[int, int] = {}
+    for row in rows.mapInArrow(_deal(50, common), "shard int, ids binary, starts binary, runs binary, data binary").collect():
+        if row.shard >= 0:
+            size[row.shard] = size.get(row.shard, 0) + len(zstandard.ZstdDecompressor().decompress(row.data))
+    assert len(size) == 50 and max(size.values()) < 2 * sum(size.values()) / 50
+
+    def gone(common: int) -> set[tuple[int, int]]:
+        return {(r.id, at) for r in repeated_passages(table, common=common).collect() for at in range(r.start, r.end)}
+
+    assert gone(100) == gone(1_000_000) and len(gone(100)) >= 799 * len(shared)
+
+
 def test_empty_tables(docs, spark):
     empty = docs((1, "x")).where("false")
     for operator in (exact_duplicates, near_duplicates, remove_repeated_passages):
