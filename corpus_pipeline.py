@@ -8,9 +8,10 @@ folder and reads it back, so a lost executor or a failed stage repeats one stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm import bpe, exact, mixing, quality, similar
-from marketlens.llm.components import rows_without_ids
+from marketlens.llm.components import rows_with_ids, rows_without_ids
 from marketlens.llm.queries import MOST_REPEATS, tokenizer_file, words_in
 from marketlens.session import new_work_dir, reliable_checkpoint
 
@@ -21,16 +22,36 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.keep_quality(docs, quality.fit_trusted_text_model(docs, labels))
 
 
+def with_own_keys(docs: DataFrame) -> DataFrame:
+    """Documents with a ``_key`` that no two share: ``doc_id``, or one made from the text.
+
+    The latter is for rows whose ``doc_id`` is NULL or occurs again.  Of those with equal texts
+    one is left, as nothing tells them apart.
+    """
+    counted = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    unclear = reliable_checkpoint(counted.select("doc_id"))
+    if unclear.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id").cast("long"))
+    clear = rows_without_ids(docs, unclear, "doc_id").where("doc_id IS NOT NULL")
+    others = rows_with_ids(docs, unclear, "doc_id").select(docs.columns).union(docs.where("doc_id IS NULL"))
+    digest = F.sha2(exact.ascii_lower(F.coalesce("text", F.lit(""))), 256)
+    others = others.groupBy(digest.alias("digest")).agg(F.max(F.struct(*docs.columns)).alias("row"))
+    key = F.shiftrightunsigned(F.xxhash64("digest"), 2).bitwiseOR(F.lit(1 << 62))  # above all usual ids
+    return clear.withColumn("_key", F.col("doc_id").cast("long")).union(others.select("row.*", key.alias("_key")))
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    dropped = exact.exact_duplicates(docs).where("not kept").select("doc_id")
-    return rows_without_ids(docs, reliable_checkpoint(dropped), "doc_id").select(docs.columns)
+    keyed = with_own_keys(docs)
+    dropped = exact.exact_duplicates(keyed, "_key").where("not kept").select("_key")
+    return rows_without_ids(keyed, reliable_checkpoint(dropped), "_key").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
-    dropped = similar.near_duplicates(docs).where("class_id != doc_id").select("doc_id")
-    return rows_without_ids(docs, reliable_checkpoint(dropped), "doc_id").select(docs.columns)
+    keyed = with_own_keys(docs)
+    dropped = similar.near_duplicates(keyed, "_key").where("class_id != _key").select("_key")
+    return rows_without_ids(keyed, reliable_checkpoint(dropped), "_key").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import zstandard
 
+from corpus_pipeline import drop_exact_duplicates, drop_near_duplicates
 from marketlens.llm.exact import exact_duplicates
 from marketlens.llm.passages import _common_hashes, _deal, remove_repeated_passages, repeated_passages
 from marketlens.llm.similar import BLOCK, near_duplicates, prefix_length
@@ -75,6 +76,16 @@ def test_repeated_passages_go_from_later_documents(docs):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(data), sum(gone), spans)
 
 
+def test_dropping_duplicates_under_repeated_and_missing_ids(spark, docs):
+    a, b, c, d, e = (" ".join(prose(60)) for _ in range(5))
+    table = docs((1, a), (1, a), (2, a.upper()), (None, b), (None, b), (3, c), (3, b), (None, d), (4, d), (5, e))
+    left = drop_exact_duplicates(spark, table, "").collect()
+    assert sorted(r.text.lower() for r in left) == sorted([a, b, c, d, e])
+    table = docs((1, a), (2, a + " x"), (2, b), (None, c), (None, c + " x"), (None, d), (3, e), (3, e))
+    left = drop_near_duplicates(spark, table, "").collect()
+    assert sorted(r.text.removesuffix(" x") for r in left) == sorted([a, b, c, d, e])
+
+
 def test_no_shard_grows_with_the_copies_of_a_passage(docs):
     shared = " ".join(prose(20))
     table = docs(*[" ".join([*prose(10), shared, *prose(10)]) for _ in range(800)])
