@@ -1,9 +1,8 @@
 """Near duplicates: documents whose sets of five-word shingles have a high Jaccard similarity.
 
-An LSH forest finds the candidates.  Each tree orders the documents by a signature of
-MinHash values; documents below one trie node share a prefix of it.  Prefixes start at full
-depth and are shortened until two documents at the wanted similarity meet below a node of
-some tree with the wanted probability.  Documents that meet, directly or through others,
+Bands of MinHash values find the candidates: documents meet where all values of a band are
+equal.  A band is as long as it can be while two documents at the wanted similarity still meet
+in one of them with the wanted probability.  Documents that meet, directly or through others,
 form a cell, and inside a cell every pair is compared exactly, in blocks.
 """
 
