@@ -9,7 +9,21 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, exact, mixing, passages, quality, secrets, similar, toxicity, urls, wavelet
+from marketlens.llm import (
+    bpe,
+    exact,
+    infill,
+    merkle,
+    mixing,
+    passages,
+    quality,
+    secrets,
+    similar,
+    toxicity,
+    urls,
+    wavelet,
+    windows,
+)
 from marketlens.session import new_work_dir, reliable_checkpoint
 
 MOST_REPEATS = 2.0
@@ -108,3 +122,37 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     return passages.remove_repeated_passages(_documents(spark, folder), measures={
         "kept_sha256": lambda kept: hashlib.sha256(kept).hexdigest(),
     })
+
+
+def repeated_windows_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 35-word windows that occur more than once."""
+    return windows.remove_repeated_windows(_documents(spark, folder), measures={
+        "kept_sha256": lambda kept: hashlib.sha256(kept).hexdigest(),
+    })
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every document for fill-in-middle training, rebuild it, and return digests of both texts."""
+    cut = infill.fill_in_middle(_documents(spark, folder))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.original_text(), 256).alias("restored_sha256"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the dataset's root, a fifth of them after a change of case.
+
+    ``folded_root`` is the root that a document's present text leads to; where the change made a
+    difference, ``verified`` is false.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    text = F.when(changed, merkle.lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    present = merkle.row_digest([*(F.col(c) for c in columns[:-1]), text])
+    proven = merkle.manifest(_documents(spark, folder), columns, carry={"present": present})
+    others = F.array_join(F.transform("proof", lambda level: level["others"]), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(others, 256).alias("proof_sha256"),
+        merkle.root_from(F.col("present")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

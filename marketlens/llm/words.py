@@ -108,6 +108,19 @@ class Texts:
             total += self.words[i : i + count] * _WINDOW[i]
         return at, mix(total[at])
 
+    def sequences(self, n: int, salt: int = 0) -> np.ndarray:
+        """Hash of the ``n`` words from each word on, for any ``n`` at the same cost.
+
+        Sequences may cross into the next text.  Another ``salt`` gives independent hashes.
+        """
+        count = len(self.words) - n + 1
+        if count <= 0:
+            return np.empty(0, np.uint64)
+        words = mix(self.words ^ np.uint64(salt)) if salt else self.words
+        total = np.cumsum(words * _power(_BASE, len(words))[: len(words)], dtype=np.uint64)
+        total = np.concatenate([np.zeros(1, np.uint64), total])
+        return mix((total[n:] - total[:count]) * _power(_INVERSE, len(words))[:count])
+
 
 def texts(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
     """Cut a string column into blocks of about ``block_bytes``; a longer text is a block."""

@@ -22,3 +22,16 @@ def docs(spark):
 @pytest.fixture(scope="session")
 def tokenizers() -> str:
     return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """Write documents (id, text, source) as the table of a dataset folder and return its path."""
+
+    def write(rows) -> str:
+        table = [(i, t, "en" if i and i % 2 else None, s, None if t is None else len(t)) for i, t, s in rows]
+        spark.createDataFrame(table, "doc_id long, text string, lang string, source string, n_chars long").repartition(
+            3).write.parquet(f"{tmp_path}/documents.parquet")
+        return str(tmp_path)
+
+    return write
