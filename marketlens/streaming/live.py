@@ -3,9 +3,10 @@
 Orders and items are paired by Spark's stream-stream inner join on
 ``order_id``.  Its state (every kept order row and every item row) lives in the
 checkpointed state store, so each micro-batch emits exactly the pairs that
-became possible in it, whichever side arrived first and however late; there is
-no watermark, so no row is ever dropped for lateness.  A repeated row is a row
-of its own in the join state and pairs once per copy, as in the batch join.
+became possible in it, whichever side arrived first and however late.  Without a
+watermark no row is ever dropped for lateness, and the state grows for ever; route
+lateness can declare a maximum lateness, which bounds the state.  A repeated row is a
+row of its own in the join state and pairs once per copy, as in the batch join.
 
 Spark allows no aggregation after such a join in a streaming plan, so each
 micro-batch's pairs are summed per result key in ``foreachBatch`` and merged
@@ -203,23 +204,46 @@ def daily_revenue_view(totals: DataFrame) -> DataFrame:
 
 # -- route lateness
 
+def _event_time(time: str) -> F.Column:
+    """A row's time for the watermark.
+
+    A time after the clock is a typing error that would push the watermark past every real
+    row, so it counts as the clock's time; so does a missing one.
+    """
+    return F.least(F.coalesce(F.col(time).cast("timestamp"), F.current_timestamp()), F.current_timestamp())
+
+
 def route_lateness_live(orders: DataFrame, items: DataFrame, customers: DataFrame,
-                        sellers: DataFrame, period: Period | None = None) -> LiveTable:
+                        sellers: DataFrame, period: Period | None = None,
+                        max_lateness: str | None = None) -> LiveTable:
     """Sums behind the lateness measures per seller-state to customer-state route.
 
     ``customers`` and ``sellers`` are tables joined to the streams as they pass.
+
+    ``max_lateness``, an interval such as ``"90 days"``, is how far a row's time (an order's
+    delivery, an item's shipping deadline) may lie behind the latest time seen in either
+    stream.  Rows within it always count, in any order of arrival; older ones may not.  Two
+    such rows are never further apart than that, so pairs further apart are not looked for,
+    and Spark drops a waiting row once no row that may still arrive can pair with it.
     """
-    kept = (
-        orders.where(is_delivered() & F.col(DELIVERED_AT).isNotNull()
-                     & as_period(period).contains(PURCHASED))
-        .join(customers.select("customer_id", F.col("customer_state").alias("destination")),
-              on="customer_id")
-        .select("order_id", "destination", days_late().alias("days"), is_late().alias("late"))
-    )
-    shipped = items.select("order_id", "seller_id").join(
+    kept = orders.where(is_delivered() & F.col(DELIVERED_AT).isNotNull()
+                        & as_period(period).contains(PURCHASED))
+    shipped = items.select("order_id", "seller_id", "shipping_limit_date")
+    together = F.col("ordered.order_id") == F.col("shipped.order_id")
+    if max_lateness:
+        kept = kept.withColumn("order_time", _event_time(DELIVERED_AT)).withWatermark("order_time", max_lateness)
+        shipped = shipped.withColumn("item_time", _event_time("shipping_limit_date")).withWatermark(
+            "item_time", max_lateness)
+        apart = F.expr(f"INTERVAL {max_lateness}")
+        together &= F.col("item_time").between(F.col("order_time") - apart, F.col("order_time") + apart)
+    kept = kept.join(customers.select("customer_id", F.col("customer_state").alias("destination")),
+                     on="customer_id").select(
+        "order_id", "destination", days_late().alias("days"), is_late().alias("late"),
+        *(["order_time"] if max_lateness else []))
+    shipped = shipped.drop("shipping_limit_date").join(
         sellers.select("seller_id", F.col("seller_state").alias("origin")), on="seller_id"
     )
-    pairs = shipped.join(kept, on="order_id").select(
+    pairs = shipped.alias("shipped").join(kept.alias("ordered"), together).select(
         "origin",
         "destination",
         F.lit(1).cast("long").alias("rows"),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from compare import assert_same_rows
 from marketlens.plans import abc, delivery, revenue
 from marketlens.sources.schemas import typed_schema
 from marketlens.streaming import live
-from shop import customer, item, order, seller, shop
+from shop import customer, item, order, seller, shop, ts
 
 # Made-up arrivals: each inner list is one micro-batch file.  Items of o2 come
 # before o2; o1 arrives twice (a repeated row) in different batches; o3 is
@@ -86,6 +87,45 @@ def test_route_lateness_stream(spark):
     assert_same_rows(got.toPandas(), expected.toPandas())
 
 
+def _write(spark, folder: str, name: str, number: int, rows: list) -> None:
+    spark.createDataFrame(rows, typed_schema(name)).coalesce(1).write.parquet(f"{folder}/{name}/{number:03d}")
+
+
+def test_a_maximum_lateness_bounds_the_waiting_rows_and_loses_none_within_it(spark):
+    """Made-up arrivals in four runs over one checkpoint, each a restart of the one before.
+
+    Every run brings 20 orders without items and 20 items without orders, 50 days after
+    the last.  With 60 days of lateness, o-late pairs across a restart; the item of o-old comes
+    200 days after its order, when that order is gone.
+    """
+    work = tempfile.mkdtemp(prefix="marketlens-stream-")
+    customers = spark.createDataFrame(CUSTOMERS[:2], typed_schema("customers"))
+    sellers = spark.createDataFrame(SELLERS, typed_schema("sellers"))
+    waiting = []
+    for run in range(6):
+        day = dt.date(2017, 1, 1) + dt.timedelta(days=50 * run)
+        times = str(day), str(day + dt.timedelta(days=9)), str(day + dt.timedelta(days=10))
+        orders = [order(f"o{run}-{i}", "c1", "delivered", *times) for i in range(20)]
+        items = [item(f"i{run}-{i}", "p1", "s1", 1)[:4] + (ts(times[2]),) + item("", "", "", 1)[5:] for i in range(20)]
+        if run == 0:
+            orders += [order("o-late", "c2", "delivered", *times), order("o-old", "c2", "delivered", *times)]
+        if run == 1:  # its deadline lies 50 days before the latest time
+            items.append(item("o-late", "p1", "s1", 1)[:4] + (ts("2017-01-11"),) + item("", "", "", 1)[5:])
+        if run == 5:
+            items.append(item("o-old", "p1", "s1", 1)[:4] + (ts("2017-01-11"),) + item("", "", "", 1)[5:])
+        _write(spark, work, "shop_orders", run, orders)
+        _write(spark, work, "order_items", run, items)
+        streams = [spark.readStream.schema(typed_schema(n)).parquet(f"{work}/{n}/*") for n in ("shop_orders", "order_items")]
+        query = live.route_lateness_live(*streams, customers, sellers, max_lateness="60 days").start(
+            f"{work}/result", f"{work}/checkpoint")
+        query.processAllAvailable()
+        waiting.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+        query.stop()
+    totals = live.read_result_table(spark, f"{work}/result").collect()
+    assert [(r.origin, r.destination, r.rows) for r in totals] == [("N", "S", 1)]
+    assert waiting[1] > 80 and max(waiting) <= 4 * 40 + 3 and waiting[-1] <= waiting[-2] + 1
+
+
 def test_result_table_keeps_only_recent_versions(spark):
     import os
 
