@@ -76,3 +76,13 @@ def as_period(period: Period | tuple | None) -> Period:
         return period
     start, end = period
     return Period.of(start, end)
+
+
+def until_now(ts: Column, as_of: dt.datetime | None = None) -> Column:
+    """True from 2000-01-01 to ``as_of`` (default: the current local time); NULL for NULL.
+
+    Later purchase times are typing errors.
+    """
+    latest = F.localtimestamp() if as_of is None else ntz_literal(as_of)
+    return ts.between(ntz_literal(DEFAULT_PERIOD.start), latest)
+

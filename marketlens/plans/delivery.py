@@ -14,20 +14,23 @@ share of all items never skews a join or a task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.orders import (
+    DELIVERED_AT,
     PURCHASED,
     days_late,
     is_late,
     month_of,
     round_ratio_half_up,
 )
-from marketlens.functions.period import Period
+from marketlens.functions.period import Period, until_now
 from marketlens.plans import facts
+from marketlens.plans.sqltext import delivered_sql
 
 DEFAULT_MIN_ROWS = 21
 
@@ -201,3 +204,58 @@ def delivery_delay_quantiles(tables, period: Period | None = None,
         )
         .where(F.col("rows") >= min_rows)
     )
+
+
+STAGES = {  # where delivery time goes: from one recorded time to the next
+    "approval_days": (PURCHASED, "order_approved_at"),
+    "handling_days": ("order_approved_at", "order_delivered_carrier_date"),
+    "transport_days": ("order_delivered_carrier_date", DELIVERED_AT),
+}
+
+
+def delivery_stage_times(tables, as_of: dt.datetime | None = None, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+    """Mean days of approval, handling and transport per route, and late items handed over late.
+
+    Copies count once.  A stage without its start or end is left out of that stage's mean;
+    negative times count.  Items are summed per seller and destination before sellers are joined.
+    """
+    orders = facts.completed_deliveries(tables).where(until_now(F.col(PURCHASED), as_of)).dropDuplicates(["order_id"])
+    seconds = [F.timestamp_diff("SECOND", F.col(a), F.col(b)).alias(stage) for stage, (a, b) in STAGES.items()]
+    orders = orders.select("order_id", "customer_id", "order_delivered_carrier_date", is_late().alias("late"), *seconds)
+    customers = tables.customers().dropDuplicates(["customer_id"]).select(
+        "customer_id", F.col("customer_state").alias("destination"))
+    items = tables.items().select("order_id", "order_item_id", "seller_id", "shipping_limit_date").repartition(
+        "order_id").dropDuplicates(["order_id", "order_item_id"])
+    sums = {"rows": F.count(F.lit(1)), "late_items": F.count_if("late"), "late_handovers": F.count_if(
+        F.col("late") & (F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")))}
+    for stage in STAGES:
+        sums |= {stage: F.sum(stage), f"{stage}_n": F.count(stage)}
+    per_seller = orders.join(customers, "customer_id").join(items, "order_id").groupBy("seller_id", "destination").agg(
+        *[value.alias(name) for name, value in sums.items()])
+    sellers = tables.sellers().dropDuplicates(["seller_id"]).select("seller_id", F.col("seller_state").alias("origin"))
+    routes = per_seller.join(sellers, "seller_id").groupBy("origin", "destination").agg(
+        *[F.sum(name).alias(name) for name in sums])
+    means = [F.try_divide(F.col(s) / F.lit(86400.0), F.col(f"{s}_n")).alias(s) for s in STAGES]
+    return routes.where(F.col("rows") >= min_rows).select(
+        "origin", "destination", F.col("rows").alias("total_orders"), *means, "late_items", "late_handovers")
+
+
+# ---------------------------------------------------------------- the same result in plain SQL
+
+DELIVERY_STAGE_TIMES_SQL = f"""
+SELECT s.seller_state AS origin, c.customer_state AS destination, COUNT(*) AS total_orders,
+       AVG(date_diff('second', o.order_purchase_timestamp, o.order_approved_at)) / 86400 AS approval_days,
+       AVG(date_diff('second', o.order_approved_at, o.order_delivered_carrier_date)) / 86400 AS handling_days,
+       AVG(date_diff('second', o.order_delivered_carrier_date, o.order_delivered_customer_date)) / 86400
+           AS transport_days,
+       COUNT(*) FILTER (o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late_items,
+       COUNT(*) FILTER (o.order_delivered_customer_date > o.order_estimated_delivery_date
+                        AND o.order_delivered_carrier_date > i.shipping_limit_date) AS late_handovers
+FROM (SELECT DISTINCT * FROM order_items) i
+JOIN (SELECT DISTINCT * FROM shop_orders) o ON i.order_id = o.order_id
+JOIN (SELECT DISTINCT customer_id, customer_state FROM customers) c ON o.customer_id = c.customer_id
+JOIN sellers s ON i.seller_id = s.seller_id
+WHERE {delivered_sql()} AND o.order_delivered_customer_date IS NOT NULL
+  AND o.order_purchase_timestamp BETWEEN TIMESTAMP '2000-01-01' AND CAST(now() AS TIMESTAMP)
+GROUP BY 1, 2 HAVING COUNT(*) > 20
+"""

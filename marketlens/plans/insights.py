@@ -133,6 +133,30 @@ def category_revenue(tables, period: Period | None = None) -> DataFrame:
     )
 
 
+LOW_SCORE = 2
+
+
+def review_complaint_words(tables, low_score: int = LOW_SCORE) -> DataFrame:
+    """How much more often each word stands in bad reviews than reviews are bad.
+
+    A review counts once for a word, whichever case it is written in and however often it
+    occurs in title and message; copies of a review count once.  Words are runs of Unicode
+    letters.  ``lift`` is the share of scores up to ``low_score`` among the word's reviews over that
+    share among all reviews with a word.
+    """
+    reviews = tables.table("order_reviews").dropDuplicates(["review_id", "order_id"])
+    text = F.concat_ws("\n", "review_comment_title", "review_comment_message")
+    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0)), F.lower))
+    low = F.count_if(F.col("review_score") <= low_score)
+    worded = reviews.select("review_score", words.alias("words")).where(F.size("words") > 0)
+    overall = worded.agg(low / F.count(F.lit(1))).first()[0]
+    return (
+        worded.select("review_score", F.explode("words").alias("word"))
+        .groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), low.alias("low_reviews"))
+        .withColumn("lift", F.try_divide(F.col("low_reviews") / F.col("reviews"), F.lit(overall).cast("double")))
+    )
+
+
 # ---------------------------------------------------------------- the same results in plain SQL
 
 def _band_sql(days: str) -> str:
@@ -196,3 +220,22 @@ FROM o JOIN r USING (order_id) JOIN origins USING (order_id) JOIN destinations U
 GROUP BY origin, destination
 HAVING COUNT(*) >= 21
 """
+
+REVIEW_COMPLAINT_WORDS_SQL = r"""
+WITH review AS (
+    SELECT DISTINCT review_id, order_id, review_score,
+           list_distinct(list_transform(regexp_extract_all(
+               COALESCE(review_comment_title, '') || chr(10) || COALESCE(review_comment_message, ''), '\p{L}+'),
+               lambda w: lower(w))) AS words
+    FROM order_reviews
+), worded AS (
+    SELECT * FROM review WHERE len(words) > 0
+), overall AS (
+    SELECT AVG(CASE WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END) AS share FROM worded
+), word AS (
+    SELECT unnest(words) AS word, review_score FROM worded
+)
+SELECT word, COUNT(*) AS reviews, COUNT(*) FILTER (review_score <= 2) AS low_reviews,
+       COUNT(*) FILTER (review_score <= 2) / CAST(COUNT(*) AS DOUBLE) / NULLIF((SELECT share FROM overall), 0) AS lift
+FROM word GROUP BY word
+"""

@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.functions.period import DEFAULT_PERIOD, YEAR_2017, YEAR_2018
 from marketlens.plans import (
     abc,
+    curation,
     delivery,
+    demand,
+    distance,
     facts,
     insights,
     leaderboards,
     models,
     quality,
     report_jobs,
+    retention,
     revenue,
+    shifts,
 )
 from marketlens.session import new_work_dir
 from marketlens.sources import io
@@ -343,3 +348,45 @@ def seller_abc_by_state(spark: SparkSession, path: str) -> DataFrame:
 def review_score_by_route(spark: SparkSession, path: str) -> DataFrame:
     """Review score and late share per route."""
     return insights.review_score_by_route(_ds(spark, path), DEFAULT_PERIOD)
+
+
+# -- Curated data, demand, distance and customers over time
+
+def curated_items_job(spark: SparkSession, path: str) -> DataFrame:
+    """Write usable and unusable items as two tables; returns both together."""
+    return curation.curated_items_job(_ds(spark, path), new_work_dir(spark, "curated-items"))
+
+
+def category_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Items each category is expected to sell in June, July and August 2018."""
+    return demand.category_demand_forecast(_ds(spark, path), "2018-06-01")
+
+
+def abc_xyz_classification(spark: SparkSession, path: str) -> DataFrame:
+    """Products by revenue tier and by how steadily they sell."""
+    return demand.abc_xyz_classification(_ds(spark, path))
+
+
+def lateness_by_distance(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery lateness per 500 km between seller and customer."""
+    return distance.lateness_by_distance(_ds(spark, path), new_work_dir(spark, "distance"), DEFAULT_PERIOD)
+
+
+def delivery_stage_times(spark: SparkSession, path: str) -> DataFrame:
+    """Days of approval, handling and transport per route."""
+    return delivery.delivery_stage_times(_ds(spark, path))
+
+
+def seller_lateness_shifts(spark: SparkSession, path: str) -> DataFrame:
+    """Stretches of steady delay per seller, and how far each lies from the one before."""
+    return shifts.seller_lateness_shifts(_ds(spark, path))
+
+
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each month's new customers who buy again in later months."""
+    return retention.customer_cohort_retention(_ds(spark, path))
+
+
+def review_complaint_words(spark: SparkSession, path: str) -> DataFrame:
+    """Words of reviews with how much more often they stand in bad ones."""
+    return insights.review_complaint_words(_ds(spark, path))

@@ -46,7 +46,7 @@ def product(pid, category):
 
 
 def shop(spark: SparkSession, orders=(), items=(), payments=(), customers=(), sellers=(),
-         products=(), reviews=()) -> Tables:
+         products=(), reviews=(), geolocation=(), categories=()) -> Tables:
     frames = {
         "shop_orders": orders,
         "order_items": items,
@@ -54,6 +54,8 @@ def shop(spark: SparkSession, orders=(), items=(), payments=(), customers=(), se
         "customers": customers,
         "sellers": sellers,
         "products": products,
+        "geolocation": geolocation,
+        "product_category_name_translation": categories,
     }
     scores = spark.createDataFrame(list(reviews), "review_id string, order_id string, review_score int")
     return Tables({

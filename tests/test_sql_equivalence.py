@@ -14,11 +14,16 @@ from compare import assert_same_rows, duck_over
 from marketlens import reports
 from marketlens.plans import (
     abc,
+    curation,
+    delivery,
+    demand,
+    distance,
     facts,
     insights,
     leaderboards,
     quality,
     report_jobs,
+    retention,
     revenue,
 )
 from marketlens.sources import io
@@ -73,6 +78,15 @@ CASES = {
         reports.abc_summary_json_export, report_jobs.ABC_SUMMARY_JSON_EXPORT_SQL),
 }
 
+CASES |= {
+    "curated_items_job": (reports.curated_items_job, curation.CURATED_ITEMS_SQL),
+    "abc_xyz_classification": (reports.abc_xyz_classification, demand.ABC_XYZ_CLASSIFICATION_SQL),
+    "lateness_by_distance": (reports.lateness_by_distance, distance.LATENESS_BY_DISTANCE_SQL),
+    "delivery_stage_times": (reports.delivery_stage_times, delivery.DELIVERY_STAGE_TIMES_SQL),
+    "customer_cohort_retention": (reports.customer_cohort_retention, retention.CUSTOMER_COHORT_RETENTION_SQL),
+    "review_complaint_words": (reports.review_complaint_words, insights.REVIEW_COMPLAINT_WORDS_SQL),
+}
+
 # Leaderboards cut ties at the limit by key; the SQL breaks them the same way.
 TOP_K = {
     "best_customers": (reports.best_customers, leaderboards.BEST_CUSTOMERS_SQL),
@@ -82,7 +96,7 @@ TOP_K = {
     "window_rank_by_volume": (reports.window_rank_by_volume, leaderboards.SELLER_RANKS_SQL),
 }
 
-DATE_COLUMNS = ("purchase_date",)
+DATE_COLUMNS = ("purchase_date", "cohort_month")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
