@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.functions.period import DEFAULT_PERIOD, YEAR_2017, YEAR_2018
 from marketlens.plans import (
     abc,
+    baskets,
     curation,
     delivery,
     demand,
@@ -390,3 +391,8 @@ def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
 def review_complaint_words(spark: SparkSession, path: str) -> DataFrame:
     """Words of reviews with how much more often they stand in bad ones."""
     return insights.review_complaint_words(_ds(spark, path))
+
+
+def products_bought_together(spark: SparkSession, path: str) -> DataFrame:
+    """Sets of products that at least 2 people and 0.01% of all bought."""
+    return baskets.products_bought_together(_ds(spark, path), DEFAULT_PERIOD)
