@@ -29,7 +29,7 @@ SPLIT = regex.compile(
 )
 PLANE = "".join(map(chr, range(1 << 16)))  # the characters that UTF-16 writes as one unit
 LOOKAHEAD = 2  # characters after a piece that its end may depend on
-CACHED = 150_000
+CACHED = 250_000
 CACHED_PAIRS = 100_000
 GROUP = 1 << 20  # characters of texts that are encoded together
 SHORT_PIECE = 64
@@ -59,12 +59,12 @@ def split(text: str) -> list[str]:
 class PieceIds(dict):
     """Ids by piece of text, as int32 bytes; ``encode`` gets all new pieces of some texts at once.
 
-    Beyond ``CACHED`` pieces, those not seen since the last change of generation go.
+    Beyond ``most`` pieces, those not seen since the last change of generation go.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = CACHED):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
         self._before: dict[str, bytes] = {}
 
     def of(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -79,7 +79,7 @@ class PieceIds(dict):
         yield from self._joined(group)
 
     def _joined(self, group: list[list[str]]) -> Iterator[bytes]:
-        if len(self) >= CACHED:
+        if len(self) >= self.most:
             self._before = dict(self)
             self.clear()
         new = set().union(*group).difference(self)
@@ -118,23 +118,35 @@ class PieceTables:
         order = np.argsort(pairs)
         self.pairs, self.merged = np.append(pairs[order], 1 << 62), np.append(merged[order], 1 << 40)
 
-        self.next = np.zeros((len(nodes), 256), np.int32)
         self.longest = np.full(len(nodes), -1, np.int32)
         self.shorter = np.full(size, -1, np.int32)
-        levels: dict[int, list] = {}
-        for data, node in nodes.items():
-            if data:
-                levels.setdefault(len(data), []).append(
-                    (nodes[data[:-1]], data[-1], node, vocabulary.ranks.get(data, -1))
-                )
-        for _, level in sorted(levels.items()):
-            parent, byte, node, token = np.array(level).T
-            back = np.where(parent > 0, self.next[parent, byte], 0)  # still that of the parent's suffix
-            self.next[parent, byte] = node
-            self.next[node] = self.next[back]
+        self.suffix = np.zeros(len(nodes), np.int32)  # the node of the longest proper ending that has one
+        edges = np.array([(len(data), nodes[data[:-1]], data[-1], node, vocabulary.ranks.get(data, -1))
+                          for data, node in nodes.items() if data])
+        place = edges[:, 1] << 8 | edges[:, 2]
+        order = np.argsort(place)
+        self.edges, self.ends = np.append(place[order], 1 << 62), np.append(edges[order, 3], 0).astype(np.int32)
+        edges = edges[np.argsort(edges[:, 0], kind="stable")]  # by length: endings come before what they end
+        for level in np.split(edges, np.flatnonzero(np.diff(edges[:, 0])) + 1):
+            _, parent, byte, node, token = level.T
+            back = np.where(parent > 0, self.step(self.suffix[parent], byte), 0)
+            self.suffix[node] = back
             self.longest[node] = np.where(token >= 0, token, self.longest[back])
             self.shorter[token[token >= 0]] = self.longest[back[token >= 0]]
 
+    def step(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The node of the longest ending of each state's bytes and one more byte."""
+        found = np.zeros(len(state), np.int32)
+        at, state, byte = np.arange(len(state)), state.astype(np.int64), byte.astype(np.int64)
+        while len(at):
+            edge = state << 8 | byte
+            place = np.searchsorted(self.edges, edge)
+            there = self.edges[place] == edge
+            found[at[there]] = self.ends[place[there]]
+            on = ~there & (state > 0)
+            at, state, byte = at[on], self.suffix[state[on]].astype(np.int64), byte[on]
+        return found
+
     def follow(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether each token may stand after the one before it."""
         fits = self.sound[token]
@@ -165,7 +177,7 @@ class PieceTables:
         for place in range(sizes[0] if len(sizes) else 0):
             open_ = np.searchsorted(-sizes, -place)  # pieces with a byte here
             here = first[:open_] + place
-            state = self.next[state[:open_], data[here]]
+            state = self.step(state[:open_], data[here])
             token, start = self.longest[state], first[:open_]
             while len(here):
                 before = here - self.length[token]

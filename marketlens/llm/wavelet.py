@@ -141,7 +141,7 @@ def _load(tokenizer_file: str) -> PieceIds:
             for found in tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield array("i", found.ids).tobytes()
 
-    return PieceIds(encode)
+    return PieceIds(encode, CACHED)
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id",
