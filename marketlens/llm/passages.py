@@ -28,6 +28,7 @@ from marketlens.session import reliable_checkpoint
 LENGTH = 50
 SHORT = 10, 30, LENGTH  # the strings whose least hash names a shard, longer where it is common
 SHARD_BYTES = 2_000_000
+PARTS = 8  # shards that travel together, as small rows would take more room than their text
 COMMON = SHARD_BYTES // LENGTH  # pieces under one hash
 SEEN = 500  # of them in the sample that finds such hashes
 HELD_BYTES = 24_000_000
@@ -102,14 +103,21 @@ def _common_hashes(rows: DataFrame, common: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in found.collect()], np.int64).view(np.uint64))
 
 
-def _deal(shards: int, common: np.ndarray):
-    """Rows of one shard's pieces each: their documents, places, numbers of runs, and bytes.
+DEALT = "bundle int, parts binary, ids binary, starts binary, runs binary, data binary"
+
+
+def _deal(bundles: int, common: np.ndarray):
+    """Rows of one bundle's pieces each: their documents, places, numbers of runs, and bytes.
+
+    A bundle is ``PARTS`` shards; ``parts`` says how many of its pieces belong to each.
 
     Whole pieces that a task finds in an earlier document are not dealt, however many
     documents share them: they are settled, and go without bytes to a shard of the task's own.
     What is left under the ``common`` hashes is parted by longer strings before it is dealt.
     """
 
+    shards = bundles * PARTS
+
     def hold(held: list[list], columns: tuple[np.ndarray, ...], block: Texts, first: np.ndarray,
              least: np.ndarray, level: int) -> int:
         """Put pieces with their shards, or behind these with the pieces to part at the next level."""
@@ -143,18 +151,20 @@ def _deal(shards: int, common: np.ndarray):
                     text, first, n, least = _pieces(block, SHORT[level])
                     columns = ids[part][text], starts[part][text] + first - block.offsets[text], n
                     hold(held, columns, block, first, least, level)
-        for k, parts in enumerate(held):
-            if parts:
-                dealt[k] = unsettled(parts, settled)
+        for k in range(bundles):
+            shard = [unsettled(parts, settled) if parts else None for parts in held[k * PARTS : (k + 1) * PARTS]]
+            if any(shard):
+                sizes = np.array([len(part[0]) if part else 0 for part in shard], np.int32)
+                dealt[k] = [*map(np.concatenate, zip(*filter(None, shard), strict=True)), sizes]
         own = -1 - TaskContext.get().partitionId()
-        dealt[own] = [*map(np.concatenate, zip(*settled, strict=True)), np.empty(0, np.uint8)]
-        columns = [pa.array(dealt, pa.int32())]
+        dealt[own] = [*map(np.concatenate, zip(*settled, strict=True)), np.empty(0, np.uint8), np.empty(0, np.int32)]
+        columns = [pa.array(dealt, pa.int32()), pa.array([d[-1].tobytes() for d in dealt.values()], pa.binary())]
         for i, kind in enumerate(KINDS):
             values = (d[i] for d in dealt.values())
             if i < 2:  # ids and starts mostly grow in small steps
                 values = (np.diff(v, prepend=v.dtype.type(0)) for v in values)
             columns.append(pa.array([compress(v.astype(kind).tobytes()) for v in values], pa.binary()))
-        return pa.record_batch(columns, names=["shard", "ids", "starts", "runs", "data"])
+        return pa.record_batch(columns, names=["bundle", "parts", "ids", "starts", "runs", "data"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [[] for _ in range(shards + len(SHORT) - 1)], 0
@@ -184,16 +194,30 @@ def _joined(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     return pa.table({"id": ids[first], "start": starts[first], "end": ends})
 
 
-def _repeats(shard: pa.Table) -> pa.Table:
-    """Stretches of documents in one shard that an earlier document also has."""
+def _repeats(bundle: pa.Table) -> pa.Table:
+    """Stretches of documents in one bundle that an earlier document also has, shard by shard."""
     expand = zstandard.ZstdDecompressor().decompress
-    columns = [
-        [np.frombuffer(expand(row.as_py()), kind) for row in shard.column(i + 1)] for i, kind in enumerate(KINDS)
-    ]
-    ids, starts = (np.concatenate([np.cumsum(v, dtype=np.int64) for v in c]) for c in columns[:2])
-    runs, data = np.concatenate(columns[2]).astype(np.int64), np.concatenate(columns[3])
-    if shard.column(0)[0].as_py() < 0:
+    rows = []
+    for row in zip(*bundle.columns[1:], strict=True):
+        ids, starts, runs, data = (np.frombuffer(expand(c.as_py()), kind) for c, kind in zip(row[1:], KINDS, strict=True))
+        ids, starts = np.cumsum(ids, dtype=np.int64), np.cumsum(starts, dtype=np.int64)
+        rows.append((np.frombuffer(row[0].as_py(), np.int32), ids, starts, runs.astype(np.int64), data))
+    if bundle.column(0)[0].as_py() < 0:
+        ids, starts, runs = (np.concatenate([r[i] for r in rows]) for i in (1, 2, 3))
         return _joined(ids, starts, starts + runs + LENGTH - 1)
+    shards = [[] for _ in range(PARTS)]
+    for sizes, *columns, data in rows:
+        cuts = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.concatenate([[0], np.cumsum(columns[2] + LENGTH - 1)])[cuts]
+        for k in np.flatnonzero(sizes):
+            pieces = slice(cuts[k], cuts[k + 1])
+            shards[k].append([*(c[pieces] for c in columns), data[places[k] : places[k + 1]]])
+    found = [_repeats_in(*map(np.concatenate, zip(*parts, strict=True))) for parts in shards if parts]
+    return pa.concat_tables(found)
+
+
+def _repeats_in(ids: np.ndarray, starts: np.ndarray, runs: np.ndarray, data: np.ndarray) -> pa.Table:
+    """The same for the pieces of one shard."""
     places = np.cumsum(runs + LENGTH - 1) - (runs + LENGTH - 1)
     at = _indices(places, runs)
     owner = np.repeat(np.arange(len(ids), dtype=np.int32), runs)
@@ -237,9 +261,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.where(F.col(id_col).isNotNull())
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = int(size // SHARD_BYTES) + 1
-    dealt = rows.mapInArrow(_deal(shards, _common_hashes(rows, common)), "shard int, ids binary, starts binary, runs binary, data binary")
-    return dealt.groupBy("shard").applyInArrow(_repeats, "id long, start long, end long")
+    bundles = int(size // (SHARD_BYTES * PARTS)) + 1
+    dealt = rows.mapInArrow(_deal(bundles, _common_hashes(rows, common)), DEALT)
+    return dealt.groupBy("bundle").applyInArrow(_repeats, "id long, start long, end long")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

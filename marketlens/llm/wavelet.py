@@ -30,6 +30,7 @@ from marketlens.llm.bpe import PieceIds
 
 SHARD_TOKENS = 1 << 20
 BATCH_PIECES = 10_000
+CACHED = 450_000  # pieces; encoding one anew costs far more than a lookup
 STEP = 512  # bits between two entries of the running count
 
 FORMAT = (
@@ -49,6 +50,8 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, values: np.ndarray, bits: int) -> WaveletMatrix:
+        if len(values) and int(values.max()) >> bits:
+            raise ValueError(f"id {values.max()} does not fit into {bits} bits")
         values = values.astype(np.uint16 if bits <= 16 else np.uint32)
         zeros, planes, ones = [], [], []
         for level in range(bits - 1, -1, -1):

@@ -8,7 +8,7 @@ import zstandard
 
 from corpus_pipeline import drop_exact_duplicates, drop_near_duplicates
 from marketlens.llm.exact import exact_duplicates
-from marketlens.llm.passages import _common_hashes, _deal, remove_repeated_passages, repeated_passages
+from marketlens.llm.passages import DEALT, _common_hashes, _deal, remove_repeated_passages, repeated_passages
 from marketlens.llm.similar import BLOCK, near_duplicates, prefix_length
 
 RANDOM = random.Random(5)
@@ -92,9 +92,9 @@ def test_no_shard_grows_with_the_copies_of_a_passage(docs):
     rows = table.selectExpr("doc_id AS id", "text")
     common = _common_hashes(rows, 100)
     size: dict[int, int] = {}
-    for row in rows.mapInArrow(_deal(50, common), "shard int, ids binary, starts binary, runs binary, data binary").collect():
-        if row.shard >= 0:
-            size[row.shard] = size.get(row.shard, 0) + len(zstandard.ZstdDecompressor().decompress(row.data))
+    for row in rows.mapInArrow(_deal(50, common), DEALT).collect():
+        if row.bundle >= 0:
+            size[row.bundle] = size.get(row.bundle, 0) + len(zstandard.ZstdDecompressor().decompress(row.data))
     assert len(size) == 50 and max(size.values()) < 2 * sum(size.values()) / 50
 
     def gone(common: int) -> set[tuple[int, int]]:
