@@ -17,13 +17,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.words import mix
 
 GRAM = 6
 LEVEL = 9
 DICTIONARY_BYTES = 16_384
 LEANS = 12  # bytes of difference that are told apart
 CACHED = 300_000
+LEAST_TEXTS = 20  # of each class, to learn from
+LEAST_MARKED = 200  # words with a telling run of bytes, to train the toxic dictionary on them alone
 # zstd looks for no match in the last bytes of its input, and stores what it can't shorten.
 # A fixed end that both dictionaries hold lets the window before it show its own length.
 FRAME = bytes(range(1, 25))
@@ -44,21 +45,6 @@ def _grams(text: str) -> np.ndarray:
     return np.unique(packed)
 
 
-def _different(texts: list[str]) -> list[str]:
-    """Texts without near copies of earlier ones, which would count a chance run many times."""
-    seen: set[tuple[int, int]] = set()
-    kept = []
-    for text in texts:
-        grams = _grams(text)
-        if not len(grams):
-            continue
-        marks = {(i, int(mix(grams ^ np.uint64(i * 0x9E3779B97F4A7C15 % 2**64)).min())) for i in range(1, 5)}
-        if len(marks & seen) < 2:
-            kept.append(text)
-        seen |= marks
-    return kept
-
-
 def _telling(toxic: list[str], ordinary: list[str]) -> np.ndarray:
     """Runs of bytes that occur in clearly more toxic texts than ordinary ones."""
     runs, times = np.unique(np.concatenate([_grams(t) for t in toxic]), return_counts=True)
@@ -139,23 +125,23 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", per_class: int = 4000, text_chars: int = 6_000) -> ToxicityModel:
-    """Learn from at most ``per_class`` labelled documents of either class.
+                 label_col: str = "toxic", per_class: int = 4000) -> ToxicityModel:
+    """Learn from the whole texts of at most ``per_class`` labelled documents of either class.
 
-    They are the ones whose ids hash lowest, and a training text is cut at ``text_chars``,
-    so the sample has a fixed greatest size; scoring reads whole texts.  Three
-    quarters of it train the dictionaries and one the curve, weighted to the classes' true shares.
-    Without both classes the model scores every document by the labels' mean.
+    They are the ones whose ids hash lowest; equal texts count once.  Three quarters
+    of them train the dictionaries and one the curve, weighted to the classes' true shares.
+    With fewer than ``LEAST_TEXTS`` different texts of a class there is nothing to learn from, and
+    every document scores the labels' mean.
     """
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     shares = {row[0]: row[1] for row in usable.groupBy(label_col).count().collect()}
     order = [F.xxhash64(id_col), F.col(id_col)]
     sample = [usable.where(F.col(label_col) == c).orderBy(*order).limit(per_class) for c in (0, 1)]
     chosen = F.broadcast(sample[0].union(sample[1]).select(id_col, label_col))
-    rows = docs.select(id_col, F.left(text_col, F.lit(text_chars)).alias("text")).join(chosen, id_col)
+    rows = docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col)
     rows = sorted((r for r in rows.select(id_col, "text", label_col).collect() if r.text), key=lambda r: r[0])
-    texts = {c: _different([r.text for r in rows if r[2] == c]) for c in (0, 1)}
-    if min(map(len, texts.values())) < 20:
+    texts = {c: list(dict.fromkeys(r.text for r in rows if r[2] == c)) for c in (0, 1)}
+    if min(map(len, texts.values())) < LEAST_TEXTS:
         mean = shares.get(1, 0) / max(sum(shares.values()), 1)
         odds = np.log(max(mean, 1e-6) / max(1 - mean, 1e-6))
         return ToxicityModel(FRAME, FRAME, np.array([odds, *[0.0] * (2 * LEANS - 1)]))
@@ -168,9 +154,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         if word not in marked:
             marked[word] = bool(np.isin(_grams(word), telling).any())
     marked_windows = [f" {w} ".encode() for t in toxic for w in windows(t) if marked[w]]
-    if len(marked_windows) < 200:  # nothing tells them apart: train on all toxic text
+    if len(marked_windows) < LEAST_MARKED:  # nothing tells them apart: train on all toxic text
         marked_windows = [f" {w} ".encode() for t in toxic for w in windows(t)]
-    model = ToxicityModel(_dictionary(common[:400_000], 20, 50), _dictionary(marked_windows, 4, 16))
+    model = ToxicityModel(_dictionary(common, 20, 50), _dictionary(marked_windows, 4, 16))
 
     held = [(t, c) for c in (0, 1) for t in texts[c][::4]]
     y = np.array([c for _, c in held], float)
