@@ -18,7 +18,7 @@ def _near_and_far(rows: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFra
     """
     mark = F.pmod(F.xxhash64(id_col), F.lit(MARKS))
     marks = F.broadcast(ids.select(mark.alias("_mark")).distinct())
-    return tuple(rows.join(marks, mark == F.col("_mark"), how) for how in ("left_semi", "left_anti"))
+    return tuple(rows.join(marks, mark == marks["_mark"], how) for how in ("left_semi", "left_anti"))
 
 
 def rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:

@@ -43,10 +43,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .withColumn("shared", F.lit(True))
     )
     rows = (
-        docs.select("*", F.pmod(beginning, F.lit(MARKS)).alias("mark"))
+        docs.select(F.col(id_col).alias("id"), *[c.alias(n) for n, c in (carry or {}).items()],
+                    text.alias("_text"), F.pmod(beginning, F.lit(MARKS)).alias("mark"))
         .join(F.broadcast(marks), "mark", "left")
-        .select(F.col(id_col).alias("id"), *[c.alias(n) for n, c in (carry or {}).items()],
-                F.when(F.col("shared"), F.unhex(F.sha2(ascii_lower(text), 256))).alias("digest"))
+        .select("id", *(carry or {}), F.when(F.col("shared"), F.unhex(F.sha2(ascii_lower(F.col("_text")), 256))).alias("digest"))
     )
     rows = reliable_checkpoint(rows)
     groups = reliable_checkpoint(

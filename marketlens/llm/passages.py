@@ -28,7 +28,7 @@ from marketlens.session import reliable_checkpoint
 LENGTH = 50
 SHORT = 10, 30, LENGTH  # the strings whose least hash names a shard, longer where it is common
 SHARD_BYTES = 2_000_000
-PARTS = 8  # shards that travel together, as small rows would take more room than their text
+PARTS = 4  # shards that travel together, as small rows would take more room than their text
 COMMON = SHARD_BYTES // LENGTH  # pieces under one hash
 SEEN = 500  # of them in the sample that finds such hashes
 HELD_BYTES = 24_000_000

@@ -6,7 +6,7 @@ import random
 
 import zstandard
 
-from corpus_pipeline import drop_exact_duplicates, drop_near_duplicates
+from corpus_pipeline import drop_exact_duplicates, drop_near_duplicates, mix
 from marketlens.llm.exact import exact_duplicates
 from marketlens.llm.passages import DEALT, _common_hashes, _deal, remove_repeated_passages, repeated_passages
 from marketlens.llm.similar import BLOCK, near_duplicates, prefix_length
@@ -107,3 +107,16 @@ def test_empty_tables(docs, spark):
     empty = docs((1, "x")).where("false")
     for operator in (exact_duplicates, near_duplicates, remove_repeated_passages):
         assert operator(empty).count() == 0
+
+
+def test_columns_named_like_those_of_the_operators(spark, docs):
+    """Documents may have any further columns; the stages return them as they came."""
+    a, b = " ".join(prose(60)), " ".join(prose(60))
+    table = docs((1, a), (2, a), (3, b))
+    for name in ("_mark", "mark", "shared", "digest", "size", "tokens", "start", "epoch", "position", "words", "document", "kept"):
+        table = table.selectExpr("*", f"'{name}' AS {name}")
+    for stage, ids in ((drop_exact_duplicates, [2, 3]), (drop_near_duplicates, [1, 3]), (mix, [1, 2, 3])):
+        left = stage(spark, table, "")
+        assert left.columns == table.columns
+        rows = sorted(left.collect(), key=lambda r: r.doc_id)
+        assert [r.doc_id for r in rows] == ids and all(r[name] == name for r in rows for name in table.columns[4:])
