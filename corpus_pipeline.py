@@ -56,9 +56,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, small sources up to twice, in reading order."""
-    sized = docs.withColumn("_words", words_in("text"))
-    mixed = mixing.mix_sources(sized, "_words", repeats=MOST_REPEATS)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(docs.columns)
+    sized = docs.select("doc_id", "source", words_in("text").alias("words"), F.struct("*").alias("document"))
+    mixed = mixing.mix_sources(sized, "words", repeats=MOST_REPEATS)
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
