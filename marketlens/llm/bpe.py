@@ -29,7 +29,7 @@ SPLIT = regex.compile(
 )
 PLANE = "".join(map(chr, range(1 << 16)))  # the characters that UTF-16 writes as one unit
 LOOKAHEAD = 2  # characters after a piece that its end may depend on
-CACHED = 250_000
+CACHED = 150_000
 CACHED_PAIRS = 100_000
 GROUP = 1 << 20  # characters of texts that are encoded together
 SHORT_PIECE = 64
@@ -78,6 +78,11 @@ class PieceIds(dict):
                 group, size = [], 0
         yield from self._joined(group)
 
+    def forget(self) -> None:
+        """Free the ids; a process that is done encoding may go on to other work."""
+        self.clear()
+        self._before = {}
+
     def _joined(self, group: list[list[str]]) -> Iterator[bytes]:
         if len(self) >= self.most:
             self._before = dict(self)
@@ -396,6 +401,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", ids_co
                     rest = batch.slice(first, len(ids)).columns[1:]
                     yield pa.record_batch([*rest, id_lists(ids)], names=[*others, ids_col])
                     first, held, ids = row + 1, 0, []
+        pieces.forget()
 
     schema = docs.select(*others).schema.add(ids_col, ArrayType(IntegerType()))
     return docs.select(text_col, *others).mapInArrow(encode, schema)
