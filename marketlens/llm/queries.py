@@ -57,15 +57,19 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts per kind, all spans, and a digest of them."""
+    """Secrets in every document: all spans, and counts and a digest of those without a maker's mark."""
     found = secrets.find_secrets(_documents(spark, folder))
+    general = [rule.kind for rule in secrets.GENERAL_RULES]
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    counts = [count(rule.kind) for rule in secrets.SECRET_RULES]
-    spans = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(general))
+    return found.select("doc_id", *map(count, general), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

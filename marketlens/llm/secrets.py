@@ -2,16 +2,15 @@
 
 A text can match a rule only if it holds certain trigrams.  They are derived from the rule's
 pattern as a Boolean query: any of several literals, each of them all of its trigrams.  The
-index lists, for each trigram, the documents that hold it; the lists answer the queries, and
-only the documents found are matched against the pattern.  A rule without a mandatory
-trigram reads every text.
+index lists, for every trigram of the texts, the documents that hold it; the lists answer the
+queries, and only the documents found are matched against the pattern.  A rule without a
+mandatory trigram reads every text.  An index that was kept answers rules written later, too.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 from re import _constants as _op
 from re import _parser
 
@@ -19,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import rows_with_ids
-from marketlens.session import reliable_checkpoint
+from marketlens.session import new_work_dir, reliable_checkpoint
 
 MOST_LITERALS = 64
+SPANS = "array<struct<start:int,kind:string,end:int>>"
+PIECE = 8192  # characters of a text whose trigrams are held at once
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,25 @@ class SecretRule:
         return frozenset(frozenset(x[i : i + 3].lower() for i in range(len(x) - 2)) for x in literals)
 
 
-SECRET_RULES = (
+# Secrets without a maker's mark.
+GENERAL_RULES = (
     SecretRule("assign", r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
                group=2, least=6, any_case=True),
     SecretRule("access", r"AKIA[A-Z0-9]+", least=20),
     SecretRule("hex", r"[0-9a-f]+", least=24),
 )
+# Published formats of keys and tokens, each with a mark of its own.
+MARKED_RULES = (
+    SecretRule("private_key", r"-----BEGIN(?: [A-Z0-9]+){0,3} PRIVATE KEY-----"
+                              r"(?:[A-Za-z0-9+/=\r\n]+-----END[A-Z0-9 ]+-----)?"),
+    SecretRule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("google", r"AIza[A-Za-z0-9_-]{35,}"),
+    SecretRule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    SecretRule("url_login", r"://[^\x00-\x20/:@]+:[^\x00-\x20/@]+@"),
+)
+SECRET_RULES = GENERAL_RULES + MARKED_RULES
 
 
 def _literals(parsed) -> set[str] | None:
@@ -84,6 +98,8 @@ def _exact(kind, value) -> set[str] | None:
     """All strings that one element of a pattern can match, if they are few."""
     if kind is _op.LITERAL:
         return {chr(value)}
+    if kind is _op.IN and all(k is _op.LITERAL for k, _ in value):
+        return {chr(c) for _, c in value}
     if kind is _op.SUBPATTERN:
         return _all(value[-1])
     if kind is _op.BRANCH:
@@ -112,7 +128,7 @@ def _spans(text: Column, rule: SecretRule) -> Column:
     positions.  Matches whose group is too short count as text between the others.
     """
     pattern = F.lit("(?i)" + rule.pattern if rule.any_case else rule.pattern)
-    if rule.pattern.endswith("]+") and rule.group == 0:
+    if rule.pattern.endswith("]+") and rule.group == 0 and rule.least > 1:
         # A greedy run at the end: asking for its least length finds the same matches faster.
         fixed = len(re.match(r"[A-Za-z0-9]*", rule.pattern)[0])
         pattern = F.lit(f"{rule.pattern[:-1]}{{{rule.least - fixed},}}")
@@ -139,73 +155,74 @@ def _spans(text: Column, rule: SecretRule) -> Column:
         F.filter(placed, lambda s: s["ok"]),
         lambda s: F.struct(s["start"].alias("start"), F.lit(rule.kind).alias("kind"), s["end"].alias("end")),
     )
-    empty = F.array().cast("array<struct<start:int,kind:string,end:int>>")
-    return F.when(F.regexp_like(text, pattern), kept).otherwise(empty)
+    return F.when(F.regexp_like(text, pattern), kept).otherwise(F.array().cast(SPANS))
 
 
-def trigram_index(docs: DataFrame, trigrams: list[str], id_col: str = "doc_id",
-                  text_col: str = "text", list_size: int = 4096) -> DataFrame:
-    """``trigram, block, ids``: which documents hold each of ``trigrams``, in any ASCII case.
+def write_trigram_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Write ``trigram, id``: every trigram of every text, in lower case, and who holds it.
 
-    A trigram's documents are spread over blocks by id, so the list of a frequent trigram
-    is many short lists, and lists of one block can be intersected by themselves.
+    Each task writes the lists of its own documents, sorted by trigram, so no text is shuffled,
+    a frequent trigram is spread like the documents, and a lookup reads little of each file.
+    Long texts are taken in overlapping pieces.  Rows without id are left out.
     """
-    text = F.lower(F.col(text_col))
-    held = F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains(text, t))
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.explode(held).alias("trigram"))
-    blocks = max(1, -(-docs.count() // list_size))
-    return rows.groupBy("trigram", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
-        F.collect_set("id").alias("ids")
-    )
+    piece = F.regexp_extract_all(F.lower(text_col), F.lit(f"(?s)(?=(.{{1,{PIECE + 2}}})).{{1,{PIECE}}}"), F.lit(1))
+    pieces = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.explode(piece).alias("piece"))
+    trigrams = F.array_distinct(F.regexp_extract_all("piece", F.lit("(?s)(?=(...))"), F.lit(1)))
+    postings = pieces.select(F.explode(trigrams).alias("trigram"), "id")
+    postings.sortWithinPartitions("trigram").write.parquet(path)
 
 
 def candidates(index: DataFrame, rules: list[SecretRule]) -> DataFrame:
     """``id, kinds``: the documents whose trigrams satisfy a rule's query."""
     queries = [(rule.kind, sorted(group)) for rule in rules for group in rule.trigram_query()]
-    lists = index.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("trigram", "ids"))).alias("lists"))
-
-    def hits(group: list[str]) -> Column:
-        found = [F.coalesce(F.col("lists")[t], F.array().cast(index.schema["ids"].dataType)) for t in group]
-        return reduce(F.array_intersect, found)
-
-    found = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), hits(g).alias("ids")) for k, g in queries])).alias("hit")
-    return (
-        lists.select(found).select("hit.kind", F.explode("hit.ids").alias("id"))
-        .groupBy("id").agg(F.collect_set("kind").alias("kinds"))
-    )
+    wanted = sorted({t for _, group in queries for t in group})
+    held = index.where(F.col("trigram").isin(wanted)).groupBy("id").agg(F.collect_set("trigram").alias("held"))
+    kinds = [
+        F.when(F.size(F.array_except(F.array(*map(F.lit, group)), "held")) == 0, F.lit(kind)) for kind, group in queries
+    ]
+    return held.select("id", F.array_distinct(F.array_compact(F.array(*kinds))).alias("kinds")).where(F.size("kinds") > 0)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RULES,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", index: DataFrame | None = None) -> DataFrame:
     """``spans`` (array of start, kind, end) for every row, ordered by start, then by rule.
 
     Matches are leftmost and do not overlap within a rule; positions count code points, the
     end exclusive.  A NULL text has no spans.  Rows repeated under one id have equal spans
     if their texts are equal; a text under a repeated or NULL id is never mistaken for another,
     because results are matched by id and text hash, and rows without id are read in full.
+
+    ``index`` is what ``write_trigram_index`` wrote for the same documents; without it, one is
+    written to the shared folder.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
     indexed = [rule for rule in rules if rule.trigram_query()]
-    scanned = [rule for rule in rules if not rule.trigram_query()]
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    full = [_spans(F.col("text"), rule) for rule in scanned]
-    full += [F.when(F.col("id").isNull(), _spans(F.col("text"), rule)).otherwise(F.array()) for rule in indexed]
-    result = rows.select("id", F.xxhash64("text").alias("hash"), F.concat(*full).alias("spans"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    named = rows.where("id IS NOT NULL")
+
+    def scanned(part: DataFrame, by: list[SecretRule]) -> DataFrame:
+        spans = F.concat(*[_spans(F.col("text"), rule) for rule in by]) if by else F.array().cast(SPANS)
+        return part.select("id", F.xxhash64("text").alias("hash"), spans.alias("spans"))
+
+    result = scanned(named, [rule for rule in rules if not rule.trigram_query()])
     if indexed:
-        trigrams = sorted({t for rule in indexed for group in rule.trigram_query() for t in group})
-        found = reliable_checkpoint(candidates(trigram_index(docs, trigrams, id_col, text_col), indexed))
+        if index is None:
+            path = new_work_dir(docs.sparkSession, "trigram-index")
+            write_trigram_index(docs, path, id_col, text_col)
+            index = docs.sparkSession.read.parquet(path)
+        found = reliable_checkpoint(candidates(index, indexed))
         verified = [
             F.when(F.array_contains("kinds", rule.kind), _spans(F.col("text"), rule)).otherwise(F.array())
             for rule in indexed
         ]
         verified = (
-            rows_with_ids(rows, found, "id")
+            rows_with_ids(named, found, "id")
             .select("id", F.xxhash64("text").alias("hash"), F.concat(*verified).alias("more"))
             .where(F.size("more") > 0).dropDuplicates(["id", "hash"])
         )
         result = result.join(verified, ["id", "hash"], "left").select(
-            "id", F.concat("spans", F.coalesce("more", F.array())).alias("spans")
+            "id", "hash", F.concat("spans", F.coalesce("more", F.array())).alias("spans")
         )
+    result = result.union(scanned(rows.where("id IS NULL"), list(rules)))
     place = F.create_map(*[x for i, rule in enumerate(rules) for x in (F.lit(rule.kind), F.lit(i))])
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(
         s["start"].alias("start"), place[s["kind"]].alias("place"), s["end"].alias("end"), s["kind"].alias("kind")
