@@ -10,6 +10,7 @@ mandatory trigram reads every text.  An index that was kept answers rules writte
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass
 from re import _constants as _op
 from re import _parser
@@ -22,7 +23,6 @@ from marketlens.session import new_work_dir, reliable_checkpoint
 
 MOST_LITERALS = 64
 SPANS = "array<struct<start:int,kind:string,end:int>>"
-PIECE = 8192  # characters of a text whose trigrams are held at once
 
 
 @dataclass(frozen=True)
@@ -161,24 +161,32 @@ def _spans(text: Column, rule: SecretRule) -> Column:
 def write_trigram_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write ``trigram, id``: every trigram of every text, in lower case, and who holds it.
 
+    A trigram is three bytes of UTF-8, written as their CRC-32, which no other three bytes share.
     Each task writes the lists of its own documents, sorted by trigram, so no text is shuffled,
     a frequent trigram is spread like the documents, and a lookup reads little of each file.
-    Long texts are taken in overlapping pieces.  Rows without id are left out.
+    Rows without id are left out.
     """
-    piece = F.regexp_extract_all(F.lower(text_col), F.lit(f"(?s)(?=(.{{1,{PIECE + 2}}})).{{1,{PIECE}}}"), F.lit(1))
-    pieces = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.explode(piece).alias("piece"))
-    trigrams = F.array_distinct(F.regexp_extract_all("piece", F.lit("(?s)(?=(...))"), F.lit(1)))
-    postings = pieces.select(F.explode(trigrams).alias("trigram"), "id")
+    # As a variable of the outer function, a text is put in lower case once, not for each trigram.
+    trigrams = F.transform(F.array(F.lower(text_col).cast("binary")), lambda text: F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.octet_length(text) - 2), lambda i: F.crc32(F.substring(text, i, 3)))))
+    long_enough = docs.where(F.col(id_col).isNotNull() & (F.octet_length(F.lower(text_col)) > 2))
+    postings = long_enough.select(F.explode(F.get(trigrams, F.lit(0))).alias("trigram"), F.col(id_col).alias("id"))
     postings.sortWithinPartitions("trigram").write.parquet(path)
 
 
+def _codes(trigrams: frozenset[str]) -> set[int]:
+    """The trigrams as an index has them."""
+    texts = [t.encode() for t in trigrams]
+    return {zlib.crc32(text[i : i + 3]) for text in texts for i in range(len(text) - 2)}
+
+
 def candidates(index: DataFrame, rules: list[SecretRule]) -> DataFrame:
     """``id, kinds``: the documents whose trigrams satisfy a rule's query."""
-    queries = [(rule.kind, sorted(group)) for rule in rules for group in rule.trigram_query()]
+    queries = [(rule.kind, sorted(_codes(group))) for rule in rules for group in rule.trigram_query()]
     wanted = sorted({t for _, group in queries for t in group})
     held = index.where(F.col("trigram").isin(wanted)).groupBy("id").agg(F.collect_set("trigram").alias("held"))
     kinds = [
-        F.when(F.size(F.array_except(F.array(*map(F.lit, group)), "held")) == 0, F.lit(kind)) for kind, group in queries
+        F.when(F.size(F.array_except(F.array(*map(F.lit, group)).cast("array<long>"), "held")) == 0, F.lit(kind)) for kind, group in queries
     ]
     return held.select("id", F.array_distinct(F.array_compact(F.array(*kinds))).alias("kinds")).where(F.size("kinds") > 0)
 
