@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +26,37 @@ def products_bought_together(tables, period: Period | None = None, min_people: i
     """Every set of two or more products that enough people have bought in full.
 
     Enough is ``min_people`` and ``min_share`` of all people with a purchase.  ``lift`` is how much
-    more often the products are bought together than if people chose each by itself.  Sets are found by
-    parallel FP-growth, which deals the baskets by product and counts no set that can't be frequent.
+    more often the products are bought together than if people chose each by itself.
+
+    Sets grow by one product at a time.  A person's frequent sets that differ in their last product
+    only are joined in pairs, and what enough people have is kept with its people.  So the work
+    is dealt by person and set, and a person with thousands of products is just more rows.
     """
-    bought = reliable_checkpoint(baskets(tables, period))
+    number = F.monotonically_increasing_id()
+    bought = reliable_checkpoint(baskets(tables, period).select(number.alias("person"), "products"))
     total = bought.count()
     least = max(min_people, math.ceil(total * min_share - 1e-9))
-    # Half a person less, so that rounding can't ask for one more than ``least``.
-    growth = FPGrowth(itemsCol="products", minSupport=(least - 0.5) / max(total, least))
-    sets = reliable_checkpoint(growth.fit(bought).freqItemsets)
-    single = sets.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("product"), (F.col("freq") / F.lit(max(total, 1))).alias("alone"))
-    several = sets.where(F.size("items") > 1).select(F.sort_array("items").alias("products"), F.col("freq").alias("people"))
+    bought = bought.select("person", F.explode("products").alias("product"))
+    single = bought.groupBy("product").agg(F.count("*").alias("people")).where(F.col("people") >= least)
+    sets = reliable_checkpoint(single.select(
+        number.alias("set"), F.array("product").alias("products"), "people", (F.col("people") / F.lit(max(total, 1))).alias("chance")))
+    single = sets.select(F.col("set").alias("last"), F.col("products")[0].alias("product"), F.col("chance").alias("alone"))
+    # ``start`` is the set without its last product.
+    held = reliable_checkpoint(bought.join(single, "product").select(
+        "person", F.lit(-1).cast("long").alias("start"), "last", F.col("last").alias("set")))
+    found = [sets.where("false")]
+    while not sets.isEmpty():
+        other = held.select("person", "start", F.col("last").alias("next"))
+        larger = held.join(other, ["person", "start"]).where("last < next").select(
+            "person", F.col("set").alias("start"), F.col("next").alias("last"))
+        frequent = larger.groupBy("start", "last").agg(F.count("*").alias("people")).where(F.col("people") >= least)
+        start = sets.select(F.col("set").alias("start"), "products", "chance")
+        sets = reliable_checkpoint(frequent.join(start, "start").join(single, "last").select(
+            number.alias("set"), "start", "last", F.array_append("products", F.col("product")).alias("products"),
+            "people", (F.col("chance") * F.col("alone")).alias("chance")))
+        found.append(sets.select(found[0].columns))
+        held = reliable_checkpoint(larger.join(sets.select("start", "last", "set"), ["start", "last"]))
     support = F.col("people") / F.lit(max(total, 1))
-    by_chance = several.select("*", F.explode("products").alias("product")).join(single, "product")
-    return by_chance.groupBy("products", "people").agg(F.product("alone").alias("chance")).select(
-        "products", "people", support.alias("support"), (support / F.col("chance")).alias("lift"))
+    return reduce(DataFrame.union, found).select(
+        F.array_sort("products").alias("products"), "people", support.alias("support"),
+        (support / F.col("chance")).alias("lift"))

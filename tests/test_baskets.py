@@ -40,5 +40,15 @@ def test_sets_of_any_size_with_support_and_lift(spark, min_share):
         assert (r.support, r.lift) == pytest.approx(expected[tuple(r.products)][1:])
 
 
+def test_one_person_with_thousands_of_products(spark):
+    products = [f"p{n}" for n in range(3000)]
+    people = [customer("all", "all", "N"), *(customer(p, p, "N") for p in products)]
+    orders = [order(p, p, "delivered", "2017-05-01") for p in ["all", *products]]
+    items = [item("all", p, "s", 1) for p in products] + [item(p, p, "s", 1) for p in products]
+    items.append(item("p7", "p2000", "s", 1))
+    got = products_bought_together(shop(spark, orders=orders, items=items, customers=people)).collect()
+    assert [(r.products, r.people) for r in got] == [(["p2000", "p7"], 2)]
+
+
 def test_no_purchases(spark):
     assert products_bought_together(shop(spark)).count() == 0
