@@ -111,9 +111,26 @@ def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_text(html: str) -> Column:
+    """The text of a page without tags, comments, scripts and styles."""
+    hidden = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    return F.regexp_replace(hidden, r"<[^>]*>", " ")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return urls.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), bad=urls.spam_host("url"))
+    """Allow or block every page by its URL.
+
+    Where no rule fits, the URL's template decides.  It learns from the pages' own texts, good if
+    they read like trusted documents, and from hosts named like spam.  A text of fewer than 20 words
+    says nothing.
+    """
+    model = quality.fit_trusted_text_model(_documents(spark, folder), _labels(spark, folder))
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    pages = pages.select(F.struct("page_id", "url").alias("page"), page_text("html").alias("text"))
+    low = F.when(F.col("n_words") >= 20, ~F.col("kept"))
+    labelled = reliable_checkpoint(quality.judge_quality(pages, model, "page").select("page.*", low.alias("low")))
+    # Nearly every page has a label, so even a host's only page is judged by its own, hardly by the common share.
+    return urls.judge_urls(labelled, bad=F.coalesce(urls.spam_host("url"), "low"), weight=0.1)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
