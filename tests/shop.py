@@ -57,6 +57,8 @@ def shop(spark: SparkSession, orders=(), items=(), payments=(), customers=(), se
         "geolocation": geolocation,
         "product_category_name_translation": categories,
     }
+    if not geolocation:  # a side table that a dataset may lack
+        del frames["geolocation"]
     scores = spark.createDataFrame(list(reviews), "review_id string, order_id string, review_score int")
     return Tables({
         name: spark.createDataFrame(list(rows), typed_schema(name)) for name, rows in frames.items()
