op3_quality_verdicts: find trusted documents without shuffling the texts

Symptom: op3_quality_verdicts wrote and read more shuffle data than it has input, as every text was sorted by id only to learn whether its document is trusted.
Evidence: over 0.51 GB the profiler counts 584 MB shuffled, 563 MB of them in the one stage that sends whole texts to the join with the labels.
Fix: only ids are joined; two broadcast bitmaps of fixed size then flag the texts where they are read, and only texts whose id hash is ambiguous still go through the join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 277 -> 277 s, shuffle 0.69 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 2.42 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 170 -> 143 MB; at 6 GB of input CPU 1364 -> 1360 s, shuffle 6.90 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 24.23 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 136 -> 166 MB; with hot keys, at 0.6 GB of input CPU 164 -> 204 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.73 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 151 MB.

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.session import reliable_checkpoint
 
 MARKS = 1 << 20
+MAPPED_MARKS = 1 << 26  # bits of a map of hash values, 8 MB
 
 
 def _near_and_far(rows: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
@@ -38,6 +39,38 @@ def rows_without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     return near.join(ids, id_col, "left_anti").unionByName(far)
 
 
+def flag_rows_with_ids(rows: DataFrame, ids: DataFrame, id_col: str, flag: str) -> DataFrame:
+    """All rows, with a column ``flag``: whether ``id_col`` occurs in ``ids``, which has each id once.
+
+    Wide rows mostly stay where they are read.  First the ids are joined by themselves.  Two maps
+    of their hash values, broadcast and of one size for any number of rows, then tell which
+    values stand for ids that occur, and which for others.  Only rows whose value stands for
+    both are shuffled: 1 in 100 among a million ids, 1 in 10 among 15 million.
+    """
+    held = ids.select(id_col, F.lit(True).alias(flag)).hint("merge")
+    mark = F.shiftrightunsigned(F.xxhash64(id_col), 65 - MAPPED_MARKS.bit_length())
+    part, place = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    known = rows.select(id_col).distinct().join(held, id_col, "left")
+    maps = (
+        known.select(part.alias("_part"), place.alias("_place"), flag)
+        .repartition("_part")  # before they are built, as a map of few ids is as large as one of many
+        .groupBy("_part").agg(
+            F.bitmap_construct_agg(F.when(F.col(flag), F.col("_place"))).alias("_inside"),
+            F.bitmap_construct_agg(F.when(F.col(flag).isNull(), F.col("_place"))).alias("_outside"),
+        )
+    )
+
+    def is_in(bits: str) -> Column:
+        byte = F.conv(F.hex(F.substring(bits, F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+        return F.getbit(byte.cast("int"), (place % 8).cast("int")) == 1
+
+    placed = rows.join(F.broadcast(maps), part == maps["_part"]).select(
+        *rows.columns, is_in("_inside").alias(flag), (is_in("_inside") & is_in("_outside")).alias("_unclear"))
+    joined = placed.where("_unclear").select(rows.columns).join(held, id_col, "left")
+    return placed.where("not _unclear").drop("_unclear").unionByName(
+        joined.withColumn(flag, F.col(flag).isNotNull()))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node in ``links`` (a, b); a component is its least node.
 

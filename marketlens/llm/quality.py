@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.components import flag_rows_with_ids
 from marketlens.llm.words import Texts, texts
 
 BUCKETS = 1 << 14
@@ -90,10 +91,14 @@ class TrustedTextModel:
         return total / np.maximum(np.bincount(text, minlength=len(block)), 1)
 
 
+def _half(id_: Column) -> Column:
+    return F.pmod(F.xxhash64(id_), F.lit(2)).cast("int")
+
+
 def trusted_halves(labels: DataFrame, id_col: str = "doc_id", trusted: str = "quality = 1") -> DataFrame:
     """``id_col, half`` of every trusted document; the id's hash decides between half 0 and 1."""
     ids = labels.where(trusted).where(F.col(id_col).isNotNull()).select(id_col).distinct()
-    return ids.withColumn("half", F.pmod(F.xxhash64(id_col), F.lit(2)).cast("int"))
+    return ids.withColumn("half", _half(F.col(id_col)))
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +140,10 @@ def fit_trusted_text_model(docs: DataFrame, labels: DataFrame, id_col: str = "do
     """
     halves = trusted_halves(labels, id_col, trusted)
     # Most documents may be labelled, so their ids are no table to broadcast.
-    marked = docs.select(id_col, F.col(text_col).alias("text")).join(halves.hint("merge"), id_col, "left")
+    marked = flag_rows_with_ids(docs.select(id_col, F.col(text_col).alias("text")), halves, id_col, "trusted")
+    half = _half(F.col(id_col).cast(labels.schema[id_col].dataType))  # as the label's id has it
     rows = (
-        marked.select("text", F.coalesce("half", F.lit(2)).alias("half"))
+        marked.select("text", F.when(F.col("trusted"), half).otherwise(2).alias("half"))
         .mapInArrow(_counts, "bucket long, half_0 long, half_1 long, others long")
         .groupBy("bucket").agg(F.sum("half_0"), F.sum("half_1"), F.sum("others")).collect()
     )
