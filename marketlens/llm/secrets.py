op2_secret_spans: do not sort a trigram index that is read only once

Symptom: op2_secret_spans spilled to disk while it wrote its trigram index.
Evidence: over 0.51 GB one stage sorted 145 million index rows, held up to 268 MB in a task and spilled 353 MB; the only lookup that followed read all of these rows anyway.
Fix: an index written for a single scan is left in document order, so a task streams its rows; an index written to be kept is sorted by trigram as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 653 -> 473 s, shuffle 0.01 -> 0.01 GB, spill 0.57 -> 0.00 GB, read 2.20 -> 2.19 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 537 -> 35 MB; at 6 GB of input CPU 4093 -> 2390 s, shuffle 0.15 -> 0.14 GB, spill 10.39 -> 0.00 GB, read 26.10 -> 21.84 GB, longest task 92 -> 46 s, peak JVM execution memory of a task 906 -> 43 MB; with hot keys, at 0.6 GB of input CPU 407 -> 256 s, shuffle 0.01 -> 0.01 GB, spill 0.31 -> 0.00 GB, read 0.90 -> 0.77 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 906 -> 35 MB.

@@ -158,20 +158,26 @@ def _spans(text: Column, rule: SecretRule) -> Column:
     return F.when(F.regexp_like(text, pattern), kept).otherwise(F.array().cast(SPANS))
 
 
-def write_trigram_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_trigram_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
+                        ordered: bool = True) -> None:
     """Write ``trigram, id``: every trigram of every text, in lower case, and who holds it.
 
     A trigram is three bytes of UTF-8, written as their CRC-32, which no other three bytes share.
     Each task writes the lists of its own documents, sorted by trigram, so no text is shuffled,
     a frequent trigram is spread like the documents, and a lookup reads little of each file.
     Rows without id are left out.
+
+    Sorting holds many times a task's text in memory or on disk.  It pays for an index that is kept;
+    one that many rules read once is read as a whole and need not be ``ordered``.
     """
     # As a variable of the outer function, a text is put in lower case once, not for each trigram.
     trigrams = F.transform(F.array(F.lower(text_col).cast("binary")), lambda text: F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.octet_length(text) - 2), lambda i: F.crc32(F.substring(text, i, 3)))))
     long_enough = docs.where(F.col(id_col).isNotNull() & (F.octet_length(F.lower(text_col)) > 2))
     postings = long_enough.select(F.explode(F.get(trigrams, F.lit(0))).alias("trigram"), F.col(id_col).alias("id"))
-    postings.sortWithinPartitions("trigram").write.parquet(path)
+    if ordered:
+        postings = postings.sortWithinPartitions("trigram")
+    postings.write.parquet(path)
 
 
 def _codes(trigrams: frozenset[str]) -> set[int]:
@@ -215,7 +221,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RULES,
     if indexed:
         if index is None:
             path = new_work_dir(docs.sparkSession, "trigram-index")
-            write_trigram_index(docs, path, id_col, text_col)
+            write_trigram_index(docs, path, id_col, text_col, ordered=False)
             index = docs.sparkSession.read.parquet(path)
         found = reliable_checkpoint(candidates(index, indexed))
         verified = [
